@@ -1,0 +1,30 @@
+"""Size-checked broadcast.
+
+A broadcast join ships the whole smaller side to every executor, so it is only
+safe for data whose size is bounded. Instead of trusting a table to stay small,
+the check counts at most ``max_rows + 1`` rows of the (already projected) side;
+``limit`` stops every task early, so the check costs little even when the side
+turns out large. Sides over the bound are left to Spark, which shuffles them
+(and AQE may still broadcast at runtime if the shuffled size is small).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether a batch DataFrame has at most ``max_rows`` rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_bounded(
+    df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
+) -> tuple[DataFrame, bool]:
+    """Mark ``df`` for broadcast when it provably has at most ``max_rows`` rows."""
+    if df.isStreaming or not has_at_most(df, max_rows):
+        return df, False
+    return F.broadcast(df), True
