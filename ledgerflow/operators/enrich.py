@@ -188,9 +188,13 @@ def _prepare_lookup(
         selected += [F.col(c).alias(spec.out(c)) for c in spec.columns]
         if timed:
             selected.append(F.col(time_column).alias(f"{spec.name}__time"))
-        side = df.select(*selected).where(F.col(key_name).isNotNull())
+        side = df.select(*selected)
         if watermark is not None and timed and side.isStreaming:
+            # Every row moves event time forward, including rows whose key
+            # can never match (heartbeats of a quiet lookup), so the watermark
+            # is declared before those rows are filtered out.
             side = side.withWatermark(f"{spec.name}__time", watermark)
+        side = side.where(F.col(key_name).isNotNull())
 
     broadcast = False
     if spec.small and not side.isStreaming:
