@@ -68,6 +68,11 @@ class Lookup:
         return f"{self.name}__{column}"
 
 
+def has_watermark(df: DataFrame, column: str) -> bool:
+    """Whether ``column`` of ``df`` already carries an event-time watermark."""
+    return "spark.watermarkDelayMs" in df.schema[column].metadata
+
+
 def interval(value: str) -> Column:
     """A day-time interval literal such as ``interval("10 minutes")``."""
     return F.expr(f"INTERVAL {value}")
@@ -103,7 +108,7 @@ def star_join(
     result = fact
     if needs_spread:
         result = result.withColumn("__spread", F.xxhash64(*[F.col(c) for c in fact_columns]))
-    if watermark is not None:
+    if watermark is not None and not has_watermark(fact, time_column):
         result = result.withWatermark(time_column, watermark)
 
     prepared = [
@@ -190,9 +195,9 @@ def _prepare_lookup(
             selected.append(F.col(time_column).alias(f"{spec.name}__time"))
         side = df.select(*selected)
         if watermark is not None and timed and side.isStreaming:
-            # Every row moves event time forward, including rows whose key
-            # can never match (heartbeats of a quiet lookup), so the watermark
-            # is declared before those rows are filtered out.
+            # Spark pushes NULL-key filters below the watermark, so a
+            # heartbeat row meant to move a quiet lookup's event time forward
+            # must carry a key that is not NULL (and matches nothing).
             side = side.withWatermark(f"{spec.name}__time", watermark)
         side = side.where(F.col(key_name).isNotNull())
 
@@ -200,3 +205,80 @@ def _prepare_lookup(
     if spec.small and not side.isStreaming:
         side, broadcast = broadcast_if_bounded(side, spec.max_broadcast_rows)
     return spec, side, broadcast, count_column
+
+
+def streaming_left_star_join(
+    fact: DataFrame,
+    lookups: Sequence[tuple[Lookup, DataFrame]],
+    min_age: str | None,
+    watermark: str,
+    max_age: str | None = None,
+    time_column: str = "time",
+    salt_buckets: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Left star join of streams, emitting every fact row exactly once when final.
+
+    Chaining stream-stream outer joins loses rows: a fact row released with
+    NULLs by one join at watermark eviction reaches the next join already
+    behind that join's eviction point, and is dropped there if it has no
+    match. So each lookup is joined to the fact stream on its own (one level
+    of outer join, which releases unmatched rows correctly), and the branches
+    are brought back together with the fact rows themselves by an append-mode
+    aggregation keyed by the whole fact row. A group is final once the
+    watermark passes the fact row's time; by then every branch has delivered
+    its matches or its NULL row, because a branch releases an unmatched row
+    as soon as the watermark passes ``time - min_age``. The matches of each
+    lookup are then multiplied out. Identical fact rows share a group, so the
+    group counts its copies and each branch's list, which holds every match
+    once per copy, is thinned back to one entry per match before expanding.
+
+    Groups hold one fact row and its few matches, keyed by the full row, so
+    no key is hot even when one account dominates the fact table.
+    """
+    salt_buckets = dict(salt_buckets or {})
+    fact = fact if has_watermark(fact, time_column) else fact.withWatermark(time_column, watermark)
+    fact_columns = fact.columns
+    tag = "__lookup"
+    branches = [fact.withColumn(tag, F.lit(""))]
+    carried: dict[str, list[str]] = {}
+    for spec, frame in lookups:
+        joined = star_join(
+            fact,
+            [(spec, frame)],
+            how="left",
+            min_age=min_age,
+            max_age=max_age,
+            time_column=time_column,
+            watermark=watermark,
+            salt_buckets={k: v for k, v in salt_buckets.items() if k == spec.name},
+        )
+        carried[spec.name] = [spec.out(c) for c in spec.columns] or [f"{spec.name}__hit"]
+        if not spec.columns:
+            joined = joined.withColumn(f"{spec.name}__hit", F.lit(True))
+        branches.append(joined.select(*fact_columns, *carried[spec.name], F.lit(spec.name).alias(tag)))
+
+    unioned = branches[0]
+    for branch in branches[1:]:
+        unioned = unioned.unionByName(branch, allowMissingColumns=True)
+
+    lists = {name: f"{name}__matches" for name in carried}
+    grouped = unioned.groupBy(*fact_columns).agg(
+        F.count_if(F.col(tag) == "").cast("int").alias("__copies"),
+        *[
+            F.collect_list(F.when(F.col(tag) == name, F.struct(*columns))).alias(lists[name])
+            for name, columns in carried.items()
+        ],
+    )
+    result = grouped
+    for name, columns in carried.items():
+        one_per_match = F.filter(
+            F.array_sort(F.col(lists[name])), lambda _, i: i % F.col("__copies") == 0
+        )
+        result = result.withColumn(lists[name], F.explode(one_per_match))
+        result = result.select(
+            *[c for c in result.columns if c != lists[name]],
+            *[F.col(f"{lists[name]}.{c}").alias(c) for c in columns],
+        )
+    result = result.withColumn("__copy", F.explode(F.array_repeat(F.lit(True), F.col("__copies"))))
+    hits = [f"{name}__hit" for name, spec_columns in carried.items() if spec_columns == [f"{name}__hit"]]
+    return result.drop("__copy", "__copies", *hits)

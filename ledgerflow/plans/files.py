@@ -234,3 +234,7 @@ def run_csv_column_export(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{work_folder(spark, 'csv-export')}/export"
     export_columns(spark, SAMPLE_TABLE, SAMPLE_EXPORT_COLUMNS, target)
     return read_exported_csv(spark, target, SAMPLE_EXPORT_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+SAMPLE_EXPORT_SQL = "SELECT Id, Address, Name, amount FROM sample_csv"

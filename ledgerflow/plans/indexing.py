@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.ids import content_id
-from ledgerflow.operators.enrich import star_join
+from ledgerflow.operators.enrich import star_join, streaming_left_star_join
 from ledgerflow.plans.deposits import (
     DEPOSIT_SCHEMA,
     EXACT_TEXT_ACCOUNT,
@@ -97,15 +97,25 @@ def min_age_enriched_stream(
 
     Adds ``time``, the processing time at which each record is produced.
     """
-    joined = star_join(
-        tables.deposits,
-        tables.bound(EXACT_TEXT_ACCOUNT),
-        how="left",
-        min_age=min_age,
-        max_age=max_age,
-        watermark=watermark,
-        salt_buckets=salt_buckets,
-    )
+    if tables.deposits.isStreaming and any(df.isStreaming for df in tables.lookups.values()):
+        joined = streaming_left_star_join(
+            tables.deposits,
+            tables.bound(EXACT_TEXT_ACCOUNT),
+            min_age=min_age,
+            max_age=max_age,
+            watermark=watermark,
+            salt_buckets=salt_buckets,
+        )
+    else:
+        joined = star_join(
+            tables.deposits,
+            tables.bound(EXACT_TEXT_ACCOUNT),
+            how="left",
+            min_age=min_age,
+            max_age=max_age,
+            watermark=watermark,
+            salt_buckets=salt_buckets,
+        )
     # A second watermark on the output is rejected by Spark and nothing
     # stateful follows, so the output stamp is a plain column.
     return deposit_record(joined, extra=(F.current_timestamp().alias("time"),))

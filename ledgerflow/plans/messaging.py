@@ -233,3 +233,28 @@ def run_invoice_parse(spark: SparkSession, folder: str) -> DataFrame:
         "partition int, offset bigint, invoice_no bigint, sale_time timestamp, "
         "store string, terminal string, broker_time timestamp",
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+_NUMERIC_VALUE_COLUMNS = (
+    "cod_acct_no", "bal_principal", "rat_dep_int", "rat_prod_var", "rat_dep_int_var",
+    "cod_dep_no", "bal_principal_ytd", "CTR_DEP_TERM", "cod_cust",
+)
+
+
+def _sql_csv_field(column: str) -> str:
+    if column in _NUMERIC_VALUE_COLUMNS:
+        return f"COALESCE(CAST({column} AS VARCHAR), '')"
+    return (
+        f"CASE WHEN {column} IS NULL THEN '' WHEN {column} = '' THEN '\"\"' "
+        rf"""WHEN regexp_matches({column}, '[,"\r\n]') """
+        f"THEN '\"' || replace({column}, '\"', '\"\"') || '\"' ELSE {column} END"
+    )
+
+
+DELIMITED_MESSAGES_SQL = (
+    f"SELECT '{DELIMITED_TOPIC}' AS topic, CAST(NULL AS BLOB) AS key, "
+    f"encode(concat_ws(',', {', '.join(_sql_csv_field(c) for c in DEPOSIT_VALUE_COLUMNS)})) AS value "
+    "FROM td_dep_mast"
+)

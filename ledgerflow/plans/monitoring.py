@@ -56,3 +56,7 @@ def run_stream_preview(spark: SparkSession, folder: str, rows: int = 20) -> Data
     stream = read_folder_table_stream(spark, folder, FACT_TABLE)
     finish(start_preview(stream, name, rows, CATCH_UP))
     return spark.table(name)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM td_dep_mast"
