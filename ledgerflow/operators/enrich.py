@@ -18,10 +18,10 @@ Plan choices, all of which leave the result unchanged:
 * Lookups declared small are broadcast after a row-count check and joined
   first, so they run inside the fact scan's stage and filter rows before any
   shuffle.
-* In batch, a lookup that carries no column of its own (only its key, or
-  nothing) and has no age bound is pre-aggregated to one row per key with a
-  row count, turning a many-to-many join into a many-to-one join; the fact row
-  is replicated by the product of the counts once, after the last join.
+* In batch, a growing lookup that carries no column of its own (only its key,
+  or nothing) and has no age bound is pre-aggregated to one row per key with
+  a row count, turning a many-to-many join into a many-to-one join; the fact
+  row is replicated by the product of the counts once, after the last join.
 * In left joins, fact rows with a NULL key get a second join key that spreads
   them over several shuffle (or state-store) partitions instead of one.
 * Named lookups can be salted: fact rows get a deterministic bucket and the
@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import null_spreading_salt, row_salt
-from ledgerflow.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_bounded
+from ledgerflow.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, each_has_at_most
 
 NULL_KEY_BUCKETS = 64
 
@@ -115,6 +115,7 @@ def star_join(
         _prepare_lookup(spec, df, timed, streaming, time_column, watermark)
         for spec, df in lookups
     ]
+    prepared = _broadcast_checked(prepared, lookups)
     # Broadcast (checked-small) lookups first: they pipeline into the scan
     # stage and an inner join then filters rows before the shuffle joins.
     prepared.sort(key=lambda p: not p[2])
@@ -176,7 +177,9 @@ def _prepare_lookup(
     key_only = spec.key_reading is None and all(c == spec.lookup_key for c in spec.columns)
 
     count_column = None
-    if not streaming and not timed and key_only:
+    # Small lookups are broadcast whole; pre-aggregating them would only add
+    # a shuffle stage.
+    if not streaming and not timed and key_only and not spec.small:
         # Carries at most its own key: one row per key with a count replaces
         # the repeated rows; fact rows are replicated after the last join.
         count_column = f"{spec.name}__n"
@@ -201,10 +204,27 @@ def _prepare_lookup(
             side = side.withWatermark(f"{spec.name}__time", watermark)
         side = side.where(F.col(key_name).isNotNull())
 
-    broadcast = False
-    if spec.small and not side.isStreaming:
-        side, broadcast = broadcast_if_bounded(side, spec.max_broadcast_rows)
-    return spec, side, broadcast, count_column
+    return spec, side, False, count_column
+
+
+def _broadcast_checked(prepared, lookups):
+    """Broadcast the small lookups whose row count is proven within their bound.
+
+    The rows of each small lookup's source are counted up to the bound (one
+    job for all of them); a lookup's prepared side never has more rows than
+    its source, so the bound holds for what is broadcast.
+    """
+    candidates = [
+        i for i, (spec, side, _, _) in enumerate(prepared) if spec.small and not side.isStreaming
+    ]
+    sources = [lookups[i][1] for i in candidates]
+    within = each_has_at_most(sources, [prepared[i][0].max_broadcast_rows for i in candidates])
+    result = list(prepared)
+    for i, ok in zip(candidates, within):
+        if ok:
+            spec, side, _, count_column = result[i]
+            result[i] = (spec, F.broadcast(side), True, count_column)
+    return result
 
 
 def streaming_left_star_join(

@@ -10,6 +10,8 @@ turns out large. Sides over the bound are left to Spark, which shuffles them
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,21 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def each_has_at_most(frames: Sequence[DataFrame], max_rows: Sequence[int]) -> list[bool]:
+    """:func:`has_at_most` for several frames, answered by a single Spark job."""
+    if not frames:
+        return []
+    tagged = [
+        df.limit(limit + 1).select(F.lit(i).alias("__frame"))
+        for i, (df, limit) in enumerate(zip(frames, max_rows))
+    ]
+    union = tagged[0]
+    for frame in tagged[1:]:
+        union = union.unionAll(frame)
+    counts = {row["__frame"]: row["count"] for row in union.groupBy("__frame").count().collect()}
+    return [counts.get(i, 0) <= limit for i, limit in enumerate(max_rows)]
+
+
 def broadcast_if_bounded(
     df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
 ) -> tuple[DataFrame, bool]:

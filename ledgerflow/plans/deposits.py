@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import account_number, account_number_exact_text
@@ -64,6 +64,24 @@ DEPOSIT_SCHEMA = (
     "cod_ccy string, cod_cc_brn string, cod_dep_stat string, time timestamp"
 )
 
+# Column types of every input table, so readers need not open file footers.
+TABLE_SCHEMAS = {
+    FACT_TABLE: DEPOSIT_SCHEMA,
+    "ci_custmast": (
+        "cod_cust_id bigint, nam_cust_full string, txt_cust_addr string, "
+        "cod_cust_type string, time timestamp"
+    ),
+    "ch_acct_cust_xref": (
+        "cod_acct_no string, cod_cust_id bigint, cod_acct_cust_rel string, time timestamp"
+    ),
+    "prod_prodtype_xref": (
+        "cod_prod string, cod_prod_desc string, prod_type_desc string, time timestamp"
+    ),
+    "ccy_code": "nam_ccy_short string, nam_currency string, time timestamp",
+    "cc_brn_mast": "cod_cc_brn string, nam_branch string, nam_region string, time timestamp",
+    "acct_status": "txt_acct_status string, txt_status_desc string, time timestamp",
+}
+
 # The 17 columns of the enriched record, in order.
 RECORD_COLUMNS = (
     "cod_acct_no", "bal_principal", "ROI", "cod_dep_no", "dat_dep_date", "dat_maturity",
@@ -94,12 +112,12 @@ def deposit_lookups(account_rule: str = INTEGER_ACCOUNT) -> list[Lookup]:
     ]
 
 
-def roi():
+def roi() -> Column:
     """Rate of interest: the three rates summed; NULL if any of them is NULL."""
     return (F.col("rat_dep_int") + F.col("rat_prod_var") + F.col("rat_dep_int_var")).alias("ROI")
 
 
-def deposit_record(joined: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def deposit_record(joined: DataFrame, extra: tuple[Column, ...] = ()) -> DataFrame:
     """Project a star-joined deposit frame onto the 17-column record."""
     return joined.select(
         "cod_acct_no", "bal_principal", roi(), "cod_dep_no", "dat_dep_date", "dat_maturity",
@@ -132,8 +150,10 @@ class DepositTables:
 def load_deposit_tables(spark: SparkSession, folder: str) -> DepositTables:
     """Read the seven tables of a table folder in batch."""
     return DepositTables(
-        deposits=read_folder_table(spark, folder, FACT_TABLE),
-        lookups={n: read_folder_table(spark, folder, t) for n, t in LOOKUP_TABLES.items()},
+        deposits=read_folder_table(spark, folder, FACT_TABLE, TABLE_SCHEMAS[FACT_TABLE]),
+        lookups={
+            n: read_folder_table(spark, folder, t, TABLE_SCHEMAS[t]) for n, t in LOOKUP_TABLES.items()
+        },
     )
 
 
@@ -146,12 +166,16 @@ def stream_deposit_tables(
     """Read the deposit table as a stream; lookups as streams or as fixed tables."""
     if lookups_as_streams:
         lookups = {
-            n: read_folder_table_stream(spark, folder, t, max_files_per_trigger)
+            n: read_folder_table_stream(spark, folder, t, max_files_per_trigger, TABLE_SCHEMAS[t])
             for n, t in LOOKUP_TABLES.items()
         }
     else:
-        lookups = {n: read_folder_table(spark, folder, t) for n, t in LOOKUP_TABLES.items()}
+        lookups = {
+            n: read_folder_table(spark, folder, t, TABLE_SCHEMAS[t]) for n, t in LOOKUP_TABLES.items()
+        }
     return DepositTables(
-        deposits=read_folder_table_stream(spark, folder, FACT_TABLE, max_files_per_trigger),
+        deposits=read_folder_table_stream(
+            spark, folder, FACT_TABLE, max_files_per_trigger, TABLE_SCHEMAS[FACT_TABLE]
+        ),
         lookups=lookups,
     )

@@ -5,6 +5,7 @@ index rebuild from a JSON archive.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,8 @@ from ledgerflow.functions.numbers import parse_plain_number
 from ledgerflow.functions.text import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from ledgerflow.operators.lines import numbered_lines
 from ledgerflow.operators.sizing import broadcast_if_bounded
-from ledgerflow.plans.deposits import DEPOSIT_SCHEMA, DEPOSIT_VALUE_COLUMNS
+from ledgerflow.plans.deposits import DEPOSIT_SCHEMA, DEPOSIT_VALUE_COLUMNS, load_deposit_tables
 from ledgerflow.plans.reports import deposit_report
-from ledgerflow.plans.deposits import load_deposit_tables
 from ledgerflow.plans.indexing import RECORD_SCHEMA
 from ledgerflow.session import work_folder
 from ledgerflow.sources.index import SearchIndex, replace_contents
@@ -190,8 +190,6 @@ def insert_values(spark: SparkSession, table: str, values: Sequence[object]) ->
 
 
 def _literal_type(value: object) -> str:
-    from decimal import Decimal
-
     if isinstance(value, bool):
         return "boolean"
     if isinstance(value, int):

@@ -50,10 +50,22 @@ def run_arrival_stamp(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{work}/stamped", STAMPED_SCHEMA)
 
 
+def stream_sql(spark: SparkSession, stream: DataFrame, view: str, query: str) -> DataFrame:
+    """Register a stream as a session view and run SQL over it (a new stream)."""
+    stream.createOrReplaceTempView(view)
+    return spark.sql(query)
+
+
 def run_stream_preview(spark: SparkSession, folder: str, rows: int = 20) -> DataFrame:
-    """Preview the first rows of the deposit table read as a stream."""
+    """Preview the first rows of the deposit table read as a stream, through SQL."""
     name = work_folder(spark, "preview").rsplit("/", 1)[-1].replace("-", "_")
-    stream = read_folder_table_stream(spark, folder, FACT_TABLE)
+    source = f"{name}_deposits"
+    stream = stream_sql(
+        spark,
+        read_folder_table_stream(spark, folder, FACT_TABLE),
+        source,
+        f"SELECT * FROM {source}",
+    )
     finish(start_preview(stream, name, rows, CATCH_UP))
     return spark.table(name)
 

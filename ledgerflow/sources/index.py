@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
-from ledgerflow.sources.tables import is_directory
+from ledgerflow.sources.paths import children, is_directory
 
 CONNECTOR_FORMAT = "org.elasticsearch.spark.sql"
 OFFLINE_FORMAT = "json"
@@ -97,17 +97,8 @@ class SearchIndex:
     __str__ = __repr__
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path))
-
-
 def _generations(spark: SparkSession, index: SearchIndex) -> list[str]:
-    return [c for c in _children(spark, index.resource) if c.startswith(GENERATION_PREFIX)]
+    return [c for c in children(spark, index.resource) if c.startswith(GENERATION_PREFIX)]
 
 
 def current_location(spark: SparkSession, index: SearchIndex) -> str:

@@ -13,30 +13,36 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerflow.sources.paths import is_directory
+
 
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` inside a table folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a directory, on any file system Spark can reach."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
-
-
 def read_table(
-    spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    options: dict | None = None,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
-    """Batch scan of a table by path (all current rows)."""
-    return spark.read.format(fmt).options(**(options or {})).load(path)
+    """Batch scan of a table by path (all current rows).
+
+    A known ``schema`` spares Spark reading file footers to find it.
+    """
+    reader = spark.read.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
 
 
-def read_folder_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_folder_table(
+    spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None
+) -> DataFrame:
     """Batch scan of table ``name`` in a table folder."""
-    return read_table(spark, table_path(folder, name))
+    return read_table(spark, table_path(folder, name), schema=schema)
 
 
 def read_table_stream(
@@ -65,11 +71,17 @@ def read_table_stream(
 
 
 def read_folder_table_stream(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
     """Stream of table ``name`` in a table folder."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     return read_table_stream(
-        spark, table_path(folder, name), max_files_per_trigger=max_files_per_trigger
+        spark, table_path(folder, name), schema=schema, max_files_per_trigger=max_files_per_trigger
     )
 
 
@@ -94,8 +106,10 @@ def register_catalog_table(
 ) -> DataFrame:
     """Register an external catalog table over ``path`` (no data is copied).
 
-    Catalog tables accept ``INSERT INTO`` and positional ``insertInto``.
+    Catalog tables accept ``INSERT INTO`` and positional ``insertInto``. An
+    existing table of that name is an error; it is never replaced.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        raise ValueError(f"table {name} already exists")
     spark.catalog.createTable(name, path=path, source=fmt)
     return spark.table(name)

@@ -13,22 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerflow.sources.tables import is_directory
+from ledgerflow.sources.paths import exists, is_directory
 
 BATCH_PARTITION = "batch_id"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def write_batch_once(batch: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> bool:
     """Write ``batch`` as batch ``batch_id`` of ``folder`` unless already committed."""
     target = f"{folder.rstrip('/')}/{BATCH_PARTITION}={batch_id}"
-    if _exists(batch.sparkSession, f"{target}/_SUCCESS"):
+    if exists(batch.sparkSession, f"{target}/_SUCCESS"):
         return False
     batch.write.format(fmt).mode("append").save(target)
     return True

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,11 +34,10 @@ def run_until_caught_up(query: StreamingQuery, timeout_seconds: float | None = N
     try:
         if query.isActive:
             query.processAllAvailable()
+        query.stop()
         if timeout_seconds is None:
-            query.stop()
             query.awaitTermination()
         else:
-            query.stop()
             query.awaitTermination(timeout_seconds)
     finally:
         error = query.exception()
@@ -62,12 +61,3 @@ def stamp_arrival(df: DataFrame, column: str = "arrived_at") -> DataFrame:
     """
     return df.withColumn(column, F.current_timestamp())
 
-
-def event_time(df: DataFrame, column: str, delay: str) -> DataFrame:
-    """Declare ``column`` as event time, accepting rows up to ``delay`` late."""
-    return df.withWatermark(column, delay)
-
-
-def processing_time() -> Column:
-    """The current micro-batch's processing time."""
-    return F.current_timestamp()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.sources.tables import is_directory
+from ledgerflow.sources.paths import is_directory
 
 
 def start_running_count(

@@ -10,7 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import indexing, messaging, monitoring, reports
-from ledgerflow.plans.deposits import DEPOSIT_SCHEMA, load_deposit_tables
+from ledgerflow.plans.deposits import DEPOSIT_SCHEMA, load_deposit_tables, stream_deposit_tables
 from ledgerflow.sources.index import SearchIndex, read_documents
 from ledgerflow.sources.tables import read_folder_table, read_table_stream
 from ledgerflow.streaming.runs import finish
@@ -137,3 +137,88 @@ def test_id_index_holds_one_document_per_distinct_record(spark, odd):
     records = reports.deposit_report_min_age(load_deposit_tables(spark, odd))
     assert docs.count() == records.distinct().count()
     assert docs.select("doc_id").distinct().count() == docs.count()
+
+
+def _split_copy(spark, source, target, parts):
+    """Copy each table into ``parts`` files, in an arbitrary row order."""
+    from ledgerflow.plans.deposits import ALL_TABLES
+    from ledgerflow.sources.tables import table_path
+
+    for name in ALL_TABLES:
+        frame = read_folder_table(spark, source, name)
+        frame.repartition(parts).write.parquet(table_path(target, name))
+
+
+def test_inner_index_with_late_lookups_equals_batch(spark, small):
+    """Seven streams read one file per batch: lookup rows often come after deposits."""
+    work = _scratch()
+    tables = os.path.join(work, "tables")
+    _split_copy(spark, small, tables, 3)
+    streams = stream_deposit_tables(spark, tables, max_files_per_trigger=1)
+    index = SearchIndex.offline(os.path.join(work, "index"))
+    finish(indexing.start_inner_index(streams, index, os.path.join(work, "checkpoint")))
+    got = bag(tuple(r) for r in read_documents(spark, index, indexing.RECORD_SCHEMA).collect())
+    want = bag(tuple(r) for r in reports.deposit_report(load_deposit_tables(spark, tables)).collect())
+    assert got == want
+
+
+def _split_by_time(spark, source, target, cuts):
+    """Copy each table as appends of consecutive time ranges, oldest first.
+
+    Rows then arrive in time order, as the tables grow, so no row is later
+    than the streams' lateness allows.
+    """
+    from ledgerflow.plans.deposits import ALL_TABLES
+    from ledgerflow.sources.tables import table_path
+
+    bounds = [dt.datetime(1900, 1, 1), *cuts, dt.datetime(2200, 1, 1)]
+    for name in ALL_TABLES:
+        frame = read_folder_table(spark, source, name)
+        for low, high in zip(bounds, bounds[1:]):
+            part = frame.where((F.col("time") >= low) & (F.col("time") < high))
+            part.coalesce(1).write.mode("append").parquet(table_path(target, name))
+
+
+def test_left_index_over_many_batches_equals_batch(spark, small):
+    """The fan-in left join over several micro-batches, closed by heartbeat rows."""
+    work = _scratch()
+    tables = os.path.join(work, "tables")
+    _split_by_time(spark, small, tables, [dt.datetime(2024, 3, 8), dt.datetime(2024, 3, 20)])
+    expected = reports.deposit_report_min_age(load_deposit_tables(spark, tables)).collect()
+    index = SearchIndex.offline(os.path.join(work, "index"))
+    checkpoint = os.path.join(work, "checkpoint")
+    streams = stream_deposit_tables(spark, tables, max_files_per_trigger=1)
+    finish(indexing.start_min_age_index(streams, index, checkpoint))
+    _append_heartbeats(spark, tables)
+    streams = stream_deposit_tables(spark, tables, max_files_per_trigger=1)
+    finish(indexing.start_min_age_index(streams, index, checkpoint))
+    got = read_documents(spark, index, indexing.STAMPED_RECORD_SCHEMA).drop("time")
+    got = got.where(F.col("cod_dep_no") != HEARTBEAT_NUMBER)
+    assert bag(tuple(r) for r in got.collect()) == bag(tuple(r) for r in expected)
+
+
+HEARTBEAT_NUMBER = -(2**63)
+
+
+def _append_heartbeats(spark, tables):
+    """One far-future row per table, with keys that match nothing (made up for the test)."""
+    from ledgerflow.plans.deposits import ALL_TABLES
+    from ledgerflow.sources.tables import table_path
+    from pyspark.sql.types import LongType, StringType, TimestampType
+
+    for name in ALL_TABLES:
+        path = table_path(tables, name)
+        schema = spark.read.parquet(path).schema
+        values = []
+        for field in schema.fields:
+            if field.name == "cod_acct_no" and isinstance(field.dataType, StringType):
+                values.append(str(HEARTBEAT_NUMBER + 1))
+            elif isinstance(field.dataType, StringType):
+                values.append("\u0000heartbeat\u0000")
+            elif isinstance(field.dataType, LongType):
+                values.append(HEARTBEAT_NUMBER)
+            elif isinstance(field.dataType, TimestampType):
+                values.append(dt.datetime(2100, 1, 1))
+            else:
+                values.append(None)
+        spark.createDataFrame([tuple(values)], schema).write.mode("append").parquet(path)
