@@ -72,3 +72,19 @@ def test_json_object_keeps_microseconds_and_values(spark):
     assert obj["a"] == 1 and Decimal(str(obj["b"])) == Decimal("2.50")
     assert obj["time"].startswith("2024-03-01T00:00:28.779080")
     assert obj.get("c") is None
+
+
+def test_endpoints_keep_secrets_out_of_their_text(monkeypatch):
+    from ledgerflow.sources.index import SearchIndex
+    from ledgerflow.sources.topics import Topic
+
+    # Connection values made up for the test.
+    monkeypatch.setenv("LEDGERFLOW_INDEX_NODES", "https://index.example:9243")
+    monkeypatch.setenv("LEDGERFLOW_INDEX_USER", "indexer")
+    monkeypatch.setenv("LEDGERFLOW_INDEX_PASSWORD", "not-a-real-secret")
+    index = SearchIndex.from_environment("deposits")
+    assert index.options["es.net.http.auth.pass"] == "not-a-real-secret"
+    assert "not-a-real-secret" not in repr(index) and "not-a-real-secret" not in str(index)
+    assert "indexer" in repr(index)
+    topic = Topic("t", options={"kafka.sasl.jaas.config": "made-up password=x"})
+    assert "made-up" not in repr(topic)
