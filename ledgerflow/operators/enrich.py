@@ -241,51 +241,105 @@ def streaming_left_star_join(
     Chaining stream-stream outer joins loses rows: a fact row released with
     NULLs by one join at watermark eviction reaches the next join already
     behind that join's eviction point, and is dropped there if it has no
-    match. So each lookup is joined to the fact stream on its own (one level
-    of outer join, which releases unmatched rows correctly), and the branches
-    are brought back together with the fact rows themselves by an append-mode
-    aggregation keyed by the whole fact row. A group is final once the
-    watermark passes the fact row's time; by then every branch has delivered
-    its matches or its NULL row, because a branch releases an unmatched row
-    as soon as the watermark passes ``time - min_age``. The matches of each
-    lookup are then multiplied out. Identical fact rows share a group, so the
-    group counts its copies and each branch's list, which holds every match
-    once per copy, is thinned back to one entry per match before expanding.
-
-    Groups hold one fact row and its few matches, keyed by the full row, so
-    no key is hot even when one account dominates the fact table.
+    match. So all lookups are answered by a single outer join:
+
+    * the lookup streams are unioned into one stream of (lookup name, key as
+      text, salt, carried columns, time);
+    * each fact row is read once and exploded into one probe per lookup, plus
+      a self-probe that matches nothing and stands for the row itself;
+    * one stream-stream left join on (lookup, key, salt) with the age
+      condition releases each unmatched probe with NULLs once the watermark
+      passes ``time - min_age``;
+    * an append-mode aggregation keyed by the whole fact row gathers the
+      probes' results and is final once the watermark passes the row's time,
+      by which point every probe has delivered its matches or its NULL row;
+    * the matches of each lookup are multiplied out. Identical fact rows
+      share a group, so the group counts its copies (self-probes) and each
+      lookup's list, which holds every match once per copy, is thinned back to
+      one entry per match before expanding.
+
+    The fact stream is scanned once per micro-batch and there is one join's
+    state. Probes are salted per lookup (``salt_buckets``), which splits hot
+    keys and the few keys of small lookups over many partitions; aggregation
+    groups hold one fact row and its few matches, so no group is hot.
     """
     salt_buckets = dict(salt_buckets or {})
     fact = fact if has_watermark(fact, time_column) else fact.withWatermark(time_column, watermark)
     fact_columns = fact.columns
-    tag = "__lookup"
-    branches = [fact.withColumn(tag, F.lit(""))]
+
     carried: dict[str, list[str]] = {}
+    sides = []
     for spec, frame in lookups:
-        joined = star_join(
-            fact,
-            [(spec, frame)],
-            how="left",
-            min_age=min_age,
-            max_age=max_age,
-            time_column=time_column,
-            watermark=watermark,
-            salt_buckets={k: v for k, v in salt_buckets.items() if k == spec.name},
+        raw = F.col(spec.lookup_key)
+        key = spec.key_reading(raw) if spec.key_reading else raw
+        if spec.columns:
+            payload = [F.col(c).alias(spec.out(c)) for c in spec.columns]
+        else:
+            payload = [F.lit(True).alias(f"{spec.name}__hit")]
+        carried[spec.name] = _names(spec)
+        side = frame.select(
+            F.lit(spec.name).alias("__lookup"),
+            key.cast("string").alias("__key"),
+            *payload,
+            F.col(time_column).alias("__lookup_time"),
+        ).withWatermark("__lookup_time", watermark)
+        # NULL keys never match; Spark would filter them before the watermark
+        # anyway, so heartbeat rows need a key that matches nothing.
+        side = side.where(F.col("__key").isNotNull())
+        buckets = salt_buckets.get(spec.name, 1)
+        salt = F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))) if buckets > 1 else F.lit(0)
+        sides.append(side.withColumn("__salt", salt))
+    lookup_rows = sides[0]
+    for side in sides[1:]:
+        lookup_rows = lookup_rows.unionByName(side, allowMissingColumns=True)
+
+    spread = F.xxhash64(*[F.col(c) for c in fact_columns])
+    probes = [
+        F.struct(
+            F.lit("").alias("lookup"),
+            F.lit(None).cast("string").alias("key"),
+            F.pmod(spread, F.lit(NULL_KEY_BUCKETS)).cast("int").alias("salt"),
         )
-        carried[spec.name] = [spec.out(c) for c in spec.columns] or [f"{spec.name}__hit"]
-        if not spec.columns:
-            joined = joined.withColumn(f"{spec.name}__hit", F.lit(True))
-        branches.append(joined.select(*fact_columns, *carried[spec.name], F.lit(spec.name).alias(tag)))
+    ]
+    for spec, _ in lookups:
+        buckets = salt_buckets.get(spec.name, 1)
+        key = F.col(spec.fact_key)
+        if buckets > 1:
+            salt = row_salt(spread, buckets)
+        else:
+            salt = null_spreading_salt(key, spread, NULL_KEY_BUCKETS)
+        probes.append(
+            F.struct(
+                F.lit(spec.name).alias("lookup"),
+                key.cast("string").alias("key"),
+                salt.alias("salt"),
+            )
+        )
+    probing = fact.withColumn("__probe", F.explode(F.array(*probes))).select(
+        *fact_columns,
+        F.col("__probe.lookup").alias("__probe_lookup"),
+        F.col("__probe.key").alias("__probe_key"),
+        F.col("__probe.salt").alias("__probe_salt"),
+    )
 
-    unioned = branches[0]
-    for branch in branches[1:]:
-        unioned = unioned.unionByName(branch, allowMissingColumns=True)
+    condition = (
+        (F.col("__probe_lookup") == F.col("__lookup"))
+        & (F.col("__probe_key") == F.col("__key"))
+        & (F.col("__probe_salt") == F.col("__salt"))
+    )
+    if min_age is not None:
+        condition = condition & (F.col(time_column) >= F.col("__lookup_time") + interval(min_age))
+    if max_age is not None:
+        condition = condition & (F.col("__lookup_time") >= F.col(time_column) - interval(max_age))
+    answered = probing.join(lookup_rows, condition, "left")
 
     lists = {name: f"{name}__matches" for name in carried}
-    grouped = unioned.groupBy(*fact_columns).agg(
-        F.count_if(F.col(tag) == "").cast("int").alias("__copies"),
+    grouped = answered.groupBy(*fact_columns).agg(
+        F.count_if(F.col("__probe_lookup") == "").cast("int").alias("__copies"),
         *[
-            F.collect_list(F.when(F.col(tag) == name, F.struct(*columns))).alias(lists[name])
+            F.collect_list(
+                F.when(F.col("__probe_lookup") == name, F.struct(*[F.col(c) for c in columns]))
+            ).alias(lists[name])
             for name, columns in carried.items()
         ],
     )
@@ -300,5 +354,9 @@ def streaming_left_star_join(
             *[F.col(f"{lists[name]}.{c}").alias(c) for c in columns],
         )
     result = result.withColumn("__copy", F.explode(F.array_repeat(F.lit(True), F.col("__copies"))))
-    hits = [f"{name}__hit" for name, spec_columns in carried.items() if spec_columns == [f"{name}__hit"]]
+    hits = [f"{spec.name}__hit" for spec, _ in lookups if not spec.columns]
     return result.drop("__copy", "__copies", *hits)
+
+
+def _names(spec: Lookup) -> list[str]:
+    return [spec.out(c) for c in spec.columns] or [f"{spec.name}__hit"]

@@ -56,7 +56,18 @@ from ledgerflow.sources.index import (
 from ledgerflow.sources.tables import read_folder_table_stream
 from ledgerflow.streaming.runs import CATCH_UP, finish
 
-HOT_KEY_BUCKETS: Mapping[str, int] = {"customer": 8, "holder": 8}
+# Salt buckets per lookup for streaming joins. Customer and holder keys can be
+# hot (a pooled account); the small lookups have only a few keys each (a
+# dozen statuses, one of them on most deposits), so their handful of rows is
+# replicated widely to spread those keys as well.
+HOT_KEY_BUCKETS: Mapping[str, int] = {
+    "customer": 8,
+    "holder": 8,
+    "product": 16,
+    "currency": 16,
+    "branch": 16,
+    "status": 32,
+}
 
 DEFAULT_MIN_AGE = "10 minutes"
 # How late a row may arrive (behind the newest row time seen) and still be
