@@ -20,9 +20,10 @@ resumes after a stop without losing or repeating rows. The variants:
 * :func:`start_table_mirror` - every row of a table as one document.
 
 Stream-stream joins cannot broadcast and AQE does not re-plan micro-batches,
-so the lookups that one pooled account makes hot (customer and holder) are
-salted by default: deposits are spread over buckets and those lookup rows are
-replicated into each bucket. Results are unchanged.
+so every lookup is salted by default: deposits are spread over buckets and
+the lookup rows are replicated into each bucket. This splits the keys one
+pooled account makes hot (customer and holder) and the few keys of the small
+lookups (a dozen statuses, one on most deposits). Results are unchanged.
 """
 
 from __future__ import annotations
