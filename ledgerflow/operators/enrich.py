@@ -121,16 +121,18 @@ def star_join(
     prepared.sort(key=lambda p: not p[2])
 
     multipliers = []
-    for spec, side, _broadcast, count_column in prepared:
+    for spec, side, broadcast, count_column in prepared:
         key = f"{spec.name}__key"
         condition = F.col(spec.fact_key) == F.col(key)
-        buckets = salt_buckets.get(spec.name, 1)
+        # A broadcast join does not shuffle the fact rows, so there is no
+        # partition for a hot key to overload and nothing to salt.
+        buckets = 1 if broadcast else salt_buckets.get(spec.name, 1)
         salt = f"{spec.name}__salt"
         if buckets > 1:
             result = result.withColumn(f"{salt}_f", row_salt(F.col("__spread"), buckets))
             side = side.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
             condition = condition & (F.col(f"{salt}_f") == F.col(salt))
-        elif how == "left":
+        elif how == "left" and not broadcast:
             result = result.withColumn(
                 f"{salt}_f",
                 null_spreading_salt(F.col(spec.fact_key), F.col("__spread"), NULL_KEY_BUCKETS),
