@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.plans import indexing, messaging, monitoring, reports
 from ledgerflow.plans.deposits import DEPOSIT_SCHEMA, load_deposit_tables, stream_deposit_tables
-from ledgerflow.sources.index import SearchIndex, read_documents
+from ledgerflow.sources.index import SearchIndex, append_stream, read_documents
 from ledgerflow.sources.tables import read_folder_table, read_table_stream
 from ledgerflow.streaming.runs import finish
 from ledgerflow.streaming.state import read_running_count, start_running_count
@@ -222,3 +222,25 @@ def _append_heartbeats(spark, tables):
             else:
                 values.append(None)
         spark.createDataFrame([tuple(values)], schema).write.mode("append").parquet(path)
+
+
+def test_age_window_stream_equals_batch(spark, small):
+    """The 10-minute to 30-day window on streams, closed by heartbeat rows."""
+    work = _scratch()
+    tables = os.path.join(work, "tables")
+    _split_by_time(spark, small, tables, [dt.datetime(2024, 3, 15)])
+    expected = reports.deposit_report_max_age(load_deposit_tables(spark, tables)).collect()
+    index = SearchIndex.offline(os.path.join(work, "index"))
+    checkpoint = os.path.join(work, "checkpoint")
+
+    def run():
+        streams = stream_deposit_tables(spark, tables, max_files_per_trigger=1)
+        records = indexing.min_age_enriched_stream(streams, max_age="30 days")
+        finish(append_stream(records, index, checkpoint, trigger={"availableNow": True}))
+
+    run()
+    _append_heartbeats(spark, tables)
+    run()
+    got = read_documents(spark, index, indexing.STAMPED_RECORD_SCHEMA).drop("time")
+    got = got.where(F.col("cod_dep_no") != HEARTBEAT_NUMBER)
+    assert bag(tuple(r) for r in got.collect()) == bag(tuple(r) for r in expected)
