@@ -115,7 +115,7 @@ def star_join(
         _prepare_lookup(spec, df, timed, streaming, time_column, watermark)
         for spec, df in lookups
     ]
-    prepared = _broadcast_checked(prepared, lookups)
+    prepared = _broadcast_checked(prepared, lookups, salt_buckets)
     # Broadcast (checked-small) lookups first: they pipeline into the scan
     # stage and an inner join then filters rows before the shuffle joins.
     prepared.sort(key=lambda p: not p[2])
@@ -209,15 +209,19 @@ def _prepare_lookup(
     return spec, side, False, count_column
 
 
-def _broadcast_checked(prepared, lookups):
-    """Broadcast the small lookups whose row count is proven within their bound.
+def _broadcast_checked(prepared, lookups, salt_buckets):
+    """Broadcast the lookups whose row count is proven within their bound.
 
-    The rows of each small lookup's source are counted up to the bound (one
-    job for all of them); a lookup's prepared side never has more rows than
-    its source, so the bound holds for what is broadcast.
+    Candidates are the lookups declared small and the fixed tables that would
+    otherwise be salted (a broadcast needs no salt). The rows of each
+    candidate's source are counted up to the bound (one job for all of them);
+    a lookup's prepared side never has more rows than its source, so the
+    bound holds for what is broadcast.
     """
     candidates = [
-        i for i, (spec, side, _, _) in enumerate(prepared) if spec.small and not side.isStreaming
+        i
+        for i, (spec, side, _, _) in enumerate(prepared)
+        if not side.isStreaming and (spec.small or salt_buckets.get(spec.name, 1) > 1)
     ]
     sources = [lookups[i][1] for i in candidates]
     within = each_has_at_most(sources, [prepared[i][0].max_broadcast_rows for i in candidates])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -128,9 +129,13 @@ def test_salting_and_plain_join_agree(spark, how):
     customers = [(7, "I", OLD), (7, "C", OLD), (8, "I", OLD)]
     t = tables(spark, deposits=deposits, customers=customers)
     rule = INTEGER_ACCOUNT if how == "inner" else EXACT_TEXT_ACCOUNT
-    plain = star_join(t.deposits, t.bound(rule), how=how)
-    salted = star_join(t.deposits, t.bound(rule), how=how, salt_buckets={"customer": 5, "holder": 3})
+    # A zero broadcast bound forces shuffle joins, so the salted path runs.
+    shuffled = [(replace(spec, max_broadcast_rows=0), df) for spec, df in t.bound(rule)]
+    plain = star_join(t.deposits, shuffled, how=how)
+    salted = star_join(t.deposits, shuffled, how=how, salt_buckets={"customer": 5, "holder": 3, "status": 4})
     assert rows(deposit_record(plain)) == rows(deposit_record(salted))
+    broadcast = star_join(t.deposits, t.bound(rule), how=how, salt_buckets={"customer": 5})
+    assert rows(deposit_record(plain)) == rows(deposit_record(broadcast))
 
 
 def test_key_readings(spark):
