@@ -23,7 +23,9 @@ Stream-stream joins cannot broadcast and AQE does not re-plan micro-batches,
 so every lookup is salted by default: deposits are spread over buckets and
 the lookup rows are replicated into each bucket. This splits the keys one
 pooled account makes hot (customer and holder) and the few keys of the small
-lookups (a dozen statuses, one on most deposits). Results are unchanged.
+lookups (a dozen statuses, one on most deposits). Lookups read as fixed
+tables are broadcast instead when their size is proven small. Results are
+unchanged.
 """
 
 from __future__ import annotations
