@@ -244,3 +244,17 @@ def test_age_window_stream_equals_batch(spark, small):
     got = read_documents(spark, index, indexing.STAMPED_RECORD_SCHEMA).drop("time")
     got = got.where(F.col("cod_dep_no") != HEARTBEAT_NUMBER)
     assert bag(tuple(r) for r in got.collect()) == bag(tuple(r) for r in expected)
+
+
+def test_id_index_replay_leaves_same_contents(spark, odd):
+    """Running the id-keyed job again into the same index changes nothing."""
+    work = _scratch()
+    index = SearchIndex.offline(os.path.join(work, "index"))
+    for attempt in range(2):
+        tables = stream_deposit_tables(spark, odd, lookups_as_streams=False)
+        finish(indexing.start_id_index(tables, index, os.path.join(work, f"checkpoint-{attempt}")))
+        docs = read_documents(spark, index, indexing.ID_RECORD_SCHEMA, id_column="doc_id")
+        if attempt == 0:
+            first = bag(tuple(r) for r in docs.collect())
+    assert bag(tuple(r) for r in docs.collect()) == first
+    assert max(first.values()) == 1
