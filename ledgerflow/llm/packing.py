@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import keep
-from ledgerflow.llm.tokens import WordTokenizer, default_tokenizer, tokenizer_json
+from ledgerflow.llm.tokens import default_tokenizer, shared_tokenizer, tokenizer_json
 from ledgerflow.sources.tables import read_folder_table
 
 SEQUENCE_TOKENS = 2048
@@ -68,7 +68,7 @@ def tokenize(docs: DataFrame, definition: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = shared_tokenizer(definition)
         end = np.array([END_ID], dtype=tokenizer.dtype).tobytes()
         part = TaskContext.get().partitionId()
         given: dict[str | None, int] = {}

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tokens import WordTokenizer, default_tokenizer, tokenizer_json
+from ledgerflow.llm.tokens import default_tokenizer, shared_tokenizer, tokenizer_json
 from ledgerflow.session import work_folder
 from ledgerflow.sources.paths import children, exists
 from ledgerflow.sources.tables import read_folder_table
@@ -31,7 +31,7 @@ def token_count(text: Column | str, definition: str) -> Column:
 
     @F.pandas_udf("long")
     def count(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = shared_tokenizer(definition)
         for part in parts:
             counts: list[int] = []
             for first in range(0, len(part), TEXTS_AT_ONCE):

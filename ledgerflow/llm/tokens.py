@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
+import functools
+import json
 import os
+import re
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_REMEMBERED_WORDS = 500_000
+MAX_REMEMBERED_WORDS = 1_000_000
+# A stop or comma that touches more than the word before it.
+_JOINED_MARK = re.compile(r"[.,](?:\S|(?<=[^\w\s].)|(?<=_.))")
+
+
+def _split(text: str) -> list[str]:
+    """The words of a text, such that each is tokenized as within the text.
+
+    In plain prose, case is dropped and stops and commas are words of their own,
+    as the tokenizer does it, so that fewer words are different.
+    """
+    if "<|" in text or "\N{GREEK CAPITAL LETTER SIGMA}" in text or _JOINED_MARK.search(text):
+        return text.replace("\n", " ").split(" ")
+    return text.lower().replace(",", " ,").replace(".", " .").replace("\n", " ").split(" ")
 
 
 def tokenizer_json(path: str) -> str:
@@ -24,14 +41,16 @@ def default_tokenizer() -> str:
 class WordTokenizer:
     """Tokenizes texts word by word and remembers each word's ids.
 
-    Only for tokenizers that drop white space and treat the words between it on
-    their own; the ids then equal those of the whole text. Ids are kept as
+    Only for tokenizers that drop case and white space and treat words, numbers
+    and marks on their own; the ids then equal those of the whole text. Ids are kept as
     little-endian bytes, two or four to an id.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        bare = {"normalizer": None, "pre_tokenizer": json.loads(definition)["pre_tokenizer"]["pretokenizers"][-1]}
+        self.plain = Tokenizer.from_str(json.dumps(json.loads(definition) | bare))
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.words: dict[str, bytes] = {}
 
@@ -39,8 +58,23 @@ class WordTokenizer:
         """The ids of each text."""
         if len(self.words) > MAX_REMEMBERED_WORDS:
             self.words = {}
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split) - self.words.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.words[word] = np.array(found.ids, dtype=self.dtype).tobytes()
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        split = [_split(text) for text in texts]
+        found = [list(map(self.words.get, words)) for words in split]
+        unknown = [i for i, ids in enumerate(found) if None in ids]
+        self._learn({word for i in unknown for word, ids in zip(split[i], found[i], strict=True) if ids is None})
+        for i in unknown:
+            found[i] = list(map(self.words.__getitem__, split[i]))
+        return [b"".join(ids) for ids in found]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words; those in normal form skip the normalizers."""
+        plain = [word for word in words if word.isalpha() and word == word.lower() and is_normalized("NFC", word)]
+        for tokenizer, own in ((self.plain, plain), (self.tokenizer, list(words.difference(plain)))):
+            for word, encoded in zip(own, tokenizer.encode_batch_fast(own, add_special_tokens=False), strict=True):
+                self.words[word] = np.array(encoded.ids, dtype=self.dtype).tobytes()
+
+
+@functools.lru_cache(maxsize=1)
+def shared_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process, so words are remembered."""
+    return WordTokenizer(definition)
