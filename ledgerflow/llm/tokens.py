@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import functools
-import json
 import os
 import re
-from unicodedata import is_normalized
+import struct
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -38,40 +37,41 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+class _WordIds(dict[str, bytes]):
+    """Ids by word; a word is tokenized when it is first looked up."""
+
+    def __init__(self, tokenizer: Tokenizer, code: str):
+        self.tokenizer, self.model, self.code = tokenizer, tokenizer.model, code
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha() and word.islower():
+            # Nothing is left to normalize or split here.
+            ids = [token.id for token in self.model.tokenize(word)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        found = self[word] = struct.pack(f"<{len(ids)}{self.code}", *ids)
+        return found
+
+
 class WordTokenizer:
     """Tokenizes texts word by word and remembers each word's ids.
 
     Only for tokenizers that drop case and white space and treat words, numbers
-    and marks on their own; the ids then equal those of the whole text. Ids are kept as
-    little-endian bytes, two or four to an id.
+    and marks on their own; the ids then equal those of the whole text. Ids are
+    kept as little-endian bytes, two or four to an id.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        bare = {"normalizer": None, "pre_tokenizer": json.loads(definition)["pre_tokenizer"]["pretokenizers"][-1]}
-        self.plain = Tokenizer.from_str(json.dumps(json.loads(definition) | bare))
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.words: dict[str, bytes] = {}
+        tokenizer = Tokenizer.from_str(definition)
+        self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.words = _WordIds(tokenizer, "H" if self.dtype.itemsize == 2 else "I")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         if len(self.words) > MAX_REMEMBERED_WORDS:
-            self.words = {}
-        split = [_split(text) for text in texts]
-        found = [list(map(self.words.get, words)) for words in split]
-        unknown = [i for i, ids in enumerate(found) if None in ids]
-        self._learn({word for i in unknown for word, ids in zip(split[i], found[i], strict=True) if ids is None})
-        for i in unknown:
-            found[i] = list(map(self.words.__getitem__, split[i]))
-        return [b"".join(ids) for ids in found]
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of new words; those in normal form skip the normalizers."""
-        plain = [word for word in words if word.isalpha() and word == word.lower() and is_normalized("NFC", word)]
-        for tokenizer, own in ((self.plain, plain), (self.tokenizer, list(words.difference(plain)))):
-            for word, encoded in zip(own, tokenizer.encode_batch_fast(own, add_special_tokens=False), strict=True):
-                self.words[word] = np.array(encoded.ids, dtype=self.dtype).tobytes()
+            self.words.clear()
+        return [b"".join(map(self.words.__getitem__, _split(text))) for text in texts]
 
 
 @functools.lru_cache(maxsize=1)
