@@ -13,13 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def decimal_pattern(scale: int) -> str:
     if scale == 0:
         return INTEGER_PATTERN
-    return rf"^-?[0-9]+(\.[0-9]{{1,{scale}}})?$"
+    return rf"^-?[0-9]+(\.[0-9]{{1,{scale}}})?\z"
 
 
 def parse_plain_number(text: Column, data_type: DataType) -> Column:
@@ -35,4 +35,4 @@ def parse_plain_number(text: Column, data_type: DataType) -> Column:
 
 def parse_digits(text: Column, data_type: str = "bigint") -> Column:
     """Unsigned digits only, as ``data_type``; NULL otherwise or when out of range."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast(data_type))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast(data_type))

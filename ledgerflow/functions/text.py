@@ -35,6 +35,7 @@ CSV_READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": CSV_NULL_MARKER,

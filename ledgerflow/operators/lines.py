@@ -22,9 +22,10 @@ MAX_SPLITS_BROADCAST = 1_000_000
 def numbered_lines(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
     """Every line of every file under ``folder`` as (path, file_name, line_no, line).
 
-    ``line_no`` starts at 1 in each file and counts empty lines too.
+    ``line_no`` starts at 1 in each file and counts empty lines too. Lines end
+    with a line feed; a carriage return is text.
     """
-    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+    reader = spark.read.option("recursiveFileLookup", str(recursive).lower()).option("lineSep", "\n")
     raw = reader.text(folder).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("path"),

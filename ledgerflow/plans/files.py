@@ -21,15 +21,16 @@ from ledgerflow.plans.reports import deposit_report
 from ledgerflow.plans.indexing import RECORD_SCHEMA
 from ledgerflow.session import work_folder
 from ledgerflow.sources.index import SearchIndex, replace_contents
+from ledgerflow.sources.paths import all_files
 from ledgerflow.sources.tables import append_table, read_table, table_path
 
 SAMPLE_TABLE = "sample_csv"
 SAMPLE_EXPORT_COLUMNS = ("Id", "Address", "Name", "amount")
 SAMPLE_EXPORT_SCHEMA = "Id bigint, Address string, Name string, amount decimal(18,2)"
 
-# Parse width for CSV lines: lines are split into this many fields, so extra
-# fields past the header's columns are ignored rather than breaking the parse.
-CSV_PARSE_WIDTH = 64
+# A field of a CSV line and the comma before it: quoted, with inner quotes
+# doubled, or all text up to the next comma.
+CSV_FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 MAX_HEADERS_BROADCAST = 1_000_000
 
 
@@ -74,9 +75,15 @@ def read_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _csv_fields(line):
-    schema = ", ".join(f"f{i} string" for i in range(CSV_PARSE_WIDTH))
-    parsed = F.from_csv(line, schema, {k: v for k, v in CSV_READ_OPTIONS.items() if k != "multiLine"} | {"mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"f{i}"] for i in range(CSV_PARSE_WIDTH)])
+    """The fields of a CSV line, exactly as written but for quotes around them."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), F.lit(1))
+    return F.transform(
+        raw,
+        lambda field: F.when(
+            field.startswith('"') & field.endswith('"') & (F.length(field) > 1),
+            F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')),
+        ).otherwise(field),
+    )
 
 
 def classify_deposit_lines(lines: DataFrame, target: StructType) -> DataFrame:
@@ -85,20 +92,26 @@ def classify_deposit_lines(lines: DataFrame, target: StructType) -> DataFrame:
     ``lines`` has (path, file_name, line_no, line). Line 1 of each file is its
     header and fields match columns by the header's order. Empty lines are
     skipped; missing fields are NULL and extra ones ignored; text is kept
-    exactly; a numeric field that is not a plain number of its column's type
+    exactly, but for the carriage return that ends every line of a file whose
+    header ends with one; a numeric field that is not a plain number of its column's type
     is NULL. Lines without an account or deposit number are not accepted.
     """
     headers = lines.where(F.col("line_no") == 1).select(
-        "path", F.transform(_csv_fields(F.col("line")), lambda n: F.trim(n)).alias("header")
+        "path",
+        F.transform(_csv_fields(F.rtrim("line", F.lit("\r"))), lambda n: F.trim(n)).alias("header"),
+        F.col("line").endswith("\r").alias("returns"),
     )
     headers, _ = broadcast_if_bounded(headers, MAX_HEADERS_BROADCAST)
-    data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).join(headers, "path")
+    data = lines.where(F.col("line_no") > 1).join(headers, "path")
+    data = data.withColumn(
+        "line", F.when(F.col("returns"), F.regexp_replace("line", r"\r\z", "")).otherwise(F.col("line"))
+    ).where("line != ''")
     data = data.withColumn("fields", _csv_fields(F.col("line")))
 
     columns = []
     for field in target.fields:
         position = F.array_position(F.col("header"), field.name)
-        text = F.when(position > 0, F.element_at(F.col("fields"), position.cast("int")))
+        text = F.when(position > 0, F.try_element_at(F.col("fields"), position.cast("int")))
         if isinstance(field.dataType, (IntegralType, DecimalType)):
             value = parse_plain_number(text, field.dataType)
         elif isinstance(field.dataType, StringType):
@@ -145,12 +158,11 @@ def load_deposit_csv(
 def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file under ``folder`` at any depth: path, base name, size in bytes.
 
-    Only file metadata is read; the files' contents are never loaded.
+    Only the folders' listings are read, never the files. Empty files and names
+    that start with ``_`` or ``.``, which Spark's readers skip, are listed too.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return files.select(
-        F.col("path"), F.col("_metadata.file_name").alias("name"), F.col("length").cast("bigint")
-    )
+    rows = [(path, path.rsplit("/", 1)[-1], size) for path, size in all_files(spark, folder)]
+    return spark.createDataFrame(rows, "path string, name string, length bigint")
 
 
 # Positional insert --------------------------------------------------------
@@ -173,7 +185,6 @@ def insert_values(spark: SparkSession, table: str, values: Sequence[object]) ->
         cast = literal.cast(field.dataType)
         converted.append(cast.alias(field.name))
         if value is not None and not isinstance(field.dataType, StringType):
-            checks.append((field.name, cast.cast("string") == literal.cast(field.dataType).cast("string")))
             checks.append((field.name, cast.cast(_literal_type(value)) == literal))
         elif value is not None:
             checks.append((field.name, cast == literal.cast("string")))

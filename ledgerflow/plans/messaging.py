@@ -33,11 +33,14 @@ KEYED_TOPIC = "deposit_rows"
 DELIMITED_TOPIC = "deposit_csv"
 
 ARCHIVE_SCHEMA = "key string, value string"
-# Largest epoch-millisecond value that is still a valid timestamp (9999-12-31).
-MAX_EPOCH_MILLIS = 253402300799999
-# How far behind the newest broker time a redelivered copy may arrive and
-# still be recognised as a copy.
-REDELIVERY_WINDOW = "1 day"
+# Most milliseconds since 1970 that a timestamp, which counts microseconds, holds.
+MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
+
+INVOICE_SCHEMA = (
+    "partition int, offset bigint, invoice_no bigint, sale_time timestamp, "
+    "store string, terminal string, broker_time timestamp"
+)
+QUARANTINE_SCHEMA = "partition int, offset bigint, broker_time timestamp, value string, reason string"
 
 
 def keyed_messages(deposits: DataFrame) -> DataFrame:
@@ -93,7 +96,8 @@ def parse_invoices(records: DataFrame) -> DataFrame:
     A record is valid when its value is UTF-8 text of exactly four
     comma-separated fields which, with surrounding spaces removed, are digits
     (invoice number, fits bigint), digits (epoch milliseconds) and two
-    non-empty texts (store, terminal).
+    non-empty texts (store, terminal). ``reason`` names the first of these
+    conditions that a record fails and is NULL for valid ones.
     """
     text = F.col("value").cast("string")
     fields = F.split(text, ",", -1)
@@ -105,7 +109,7 @@ def parse_invoices(records: DataFrame) -> DataFrame:
         "partition",
         "offset",
         F.col("timestamp").alias("broker_time"),
-        F.col("value").isNotNull().alias("has_value"),
+        (F.coalesce(F.octet_length("value"), F.lit(0)) > 0).alias("has_value"),
         F.is_valid_utf8(text).alias("valid_text"),
         F.size(fields).alias("n_fields"),
         parse_digits(part(1)).alias("invoice_no"),
@@ -114,21 +118,20 @@ def parse_invoices(records: DataFrame) -> DataFrame:
         part(4).alias("terminal"),
         utf8_text(F.col("value")).alias("raw_value"),
     )
-    valid = (
-        F.col("has_value")
-        & F.col("valid_text")
-        & (F.col("n_fields") == 4)
-        & F.col("invoice_no").isNotNull()
-        & F.col("epoch_ms").isNotNull()
-        & (F.col("epoch_ms") <= MAX_EPOCH_MILLIS)
-        & (F.length("store") > 0)
-        & (F.length("terminal") > 0)
+    return parsed.withColumn(
+        "reason",
+        F.when(~F.col("has_value"), "empty")
+        .when(~F.col("valid_text"), "encoding")
+        .when(F.col("n_fields") != 4, "fields")
+        .when(F.col("invoice_no").isNull(), "invoice")
+        .when(F.col("epoch_ms").isNull() | (F.col("epoch_ms") > MAX_EPOCH_MILLIS), "time")
+        .when(F.length("store") == 0, "store")
+        .when(F.length("terminal") == 0, "terminal"),
     )
-    return parsed.withColumn("is_valid", F.coalesce(valid, F.lit(False)))
 
 
 def invoice_columns(classified: DataFrame) -> DataFrame:
-    return classified.where("is_valid").select(
+    return classified.where("reason is null").select(
         "partition",
         "offset",
         "invoice_no",
@@ -140,8 +143,8 @@ def invoice_columns(classified: DataFrame) -> DataFrame:
 
 
 def quarantine_columns(classified: DataFrame) -> DataFrame:
-    return classified.where(~F.col("is_valid")).select(
-        "partition", "offset", "broker_time", F.col("raw_value").alias("value")
+    return classified.where("reason is not null").select(
+        "partition", "offset", "broker_time", F.col("raw_value").alias("value"), "reason"
     )
 
 
@@ -156,22 +159,29 @@ def start_invoice_parse(
 ) -> StreamingQuery:
     """Stream valid invoices to one folder and malformed records to another.
 
-    Redelivered records (same partition and offset) are dropped while their
-    first copy is still inside the redelivery window; each micro-batch is
-    written to both folders at most once, so a restart never doubles rows.
+    A redelivered record (same partition and offset) is written once, however
+    late its copy or the record itself arrives: each micro-batch drops what
+    earlier ones have written, of which only the offsets it covers are read.
+    Each micro-batch is written to both folders at most once, so a restart
+    never doubles rows.
     """
-    records = (
-        subscribe(spark, topic)
-        .withWatermark("timestamp", REDELIVERY_WINDOW)
-        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    )
-    classified = parse_invoices(records)
+    classified = parse_invoices(subscribe(spark, topic))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = batch.dropDuplicates(["partition", "offset"]).persist()
         try:
-            write_batch_once(invoice_columns(batch), invoices_folder, batch_id)
-            write_batch_once(quarantine_columns(batch), quarantine_folder, batch_id)
+            covered = batch.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
+            if covered.low is None:
+                return
+            session = batch.sparkSession
+            written = read_batches(session, invoices_folder, INVOICE_SCHEMA, before=batch_id).select("partition", "offset").unionByName(
+                read_batches(session, quarantine_folder, QUARANTINE_SCHEMA, before=batch_id).select("partition", "offset")
+            )
+            fresh = batch.join(
+                written.where(F.col("offset").between(covered.low, covered.high)), ["partition", "offset"], "left_anti"
+            )
+            write_batch_once(invoice_columns(fresh), invoices_folder, batch_id)
+            write_batch_once(quarantine_columns(fresh), quarantine_folder, batch_id)
         finally:
             batch.unpersist()
 
@@ -215,8 +225,8 @@ def run_topic_archive(spark: SparkSession, folder: str, topic_name: str = NOTICE
     return read_archive(spark, f"{work}/archive")
 
 
-def run_invoice_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse the recorded point-of-sale topic; return the valid invoices."""
+def _parse_recorded_invoices(spark: SparkSession, folder: str) -> str:
+    """Parse the recorded point-of-sale topic into a new work folder, and name it."""
     work = work_folder(spark, "invoice-parse")
     finish(
         start_invoice_parse(
@@ -227,12 +237,18 @@ def run_invoice_parse(spark: SparkSession, folder: str) -> DataFrame:
             f"{work}/checkpoint",
         )
     )
-    return read_batches(
-        spark,
-        f"{work}/invoices",
-        "partition int, offset bigint, invoice_no bigint, sale_time timestamp, "
-        "store string, terminal string, broker_time timestamp",
-    )
+    return work
+
+
+def run_invoice_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the recorded point-of-sale topic; return the valid invoices."""
+    return read_batches(spark, f"{_parse_recorded_invoices(spark, folder)}/invoices", INVOICE_SCHEMA)
+
+
+def run_invoice_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the recorded point-of-sale topic; return the malformed records and why."""
+    quarantine = f"{_parse_recorded_invoices(spark, folder)}/quarantine"
+    return read_batches(spark, quarantine, QUARANTINE_SCHEMA).select("partition", "offset", "reason")
 
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names).

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.plans.deposits import DEPOSIT_SCHEMA, FACT_TABLE
 from ledgerflow.session import work_folder
 from ledgerflow.sources.tables import read_folder_table_stream
-from ledgerflow.streaming.batches import read_batches
 from ledgerflow.streaming.runs import CATCH_UP, finish, stamp_arrival
 from ledgerflow.streaming.state import read_running_count, start_preview, start_running_count
 
@@ -47,7 +46,7 @@ def run_arrival_stamp(spark: SparkSession, folder: str) -> DataFrame:
     work = work_folder(spark, "arrival-stamp")
     stream = read_folder_table_stream(spark, folder, FACT_TABLE)
     finish(start_arrival_stamping(stream, f"{work}/stamped", f"{work}/checkpoint"))
-    return read_batches(spark, f"{work}/stamped", STAMPED_SCHEMA)
+    return spark.read.schema(STAMPED_SCHEMA).parquet(f"{work}/stamped")
 
 
 def stream_sql(spark: SparkSession, stream: DataFrame, view: str, query: str) -> DataFrame:

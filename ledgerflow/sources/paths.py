@@ -27,3 +27,13 @@ def children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hadoop_path):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path))
+
+
+def all_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Path and size of every file under ``path`` at any depth."""
+    hadoop_path, fs = _file_system(spark, path)
+    files, found = fs.listFiles(hadoop_path, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen()))
+    return found

@@ -2,37 +2,47 @@
 
 ``foreachBatch`` hands each micro-batch to ordinary batch writers, which is
 how one streaming query feeds several outputs (valid rows and a quarantine).
-Spark may hand the same batch over again after a failure, so each output is
-written into a folder named after the batch id, and a batch whose folder is
-already committed (has Spark's ``_SUCCESS`` marker) is skipped. Readers read
-all batch folders.
+Spark may hand the same batch over again after a failure. Each attempt writes a
+folder of its own below one named after the batch id; a batch with a complete
+attempt (one with Spark's ``_SUCCESS`` marker) is skipped, and readers read the
+first complete attempt of each batch, so what a failed attempt left doesn't count.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerflow.sources.paths import exists, is_directory
+from ledgerflow.sources.paths import children, exists
+
+BATCH_PREFIX = "batch_id="
+
 
-BATCH_PARTITION = "batch_id"
+def _complete_attempt(spark: SparkSession, target: str) -> str | None:
+    attempts = (f"{target}/{name}" for name in children(spark, target))
+    return next((attempt for attempt in attempts if exists(spark, f"{attempt}/_SUCCESS")), None)
 
 
 def write_batch_once(batch: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> bool:
-    """Write ``batch`` as batch ``batch_id`` of ``folder`` unless already committed."""
-    target = f"{folder.rstrip('/')}/{BATCH_PARTITION}={batch_id}"
-    if exists(batch.sparkSession, f"{target}/_SUCCESS"):
+    """Write ``batch`` as batch ``batch_id`` of ``folder`` unless already complete."""
+    target = f"{folder.rstrip('/')}/{BATCH_PREFIX}{batch_id}"
+    if _complete_attempt(batch.sparkSession, target):
         return False
-    batch.write.format(fmt).mode("append").save(target)
+    batch.write.format(fmt).save(f"{target}/{uuid.uuid4().hex}")
     return True
 
 
 def read_batches(
-    spark: SparkSession, folder: str, schema: StructType | str, fmt: str = "parquet"
+    spark: SparkSession, folder: str, schema: StructType | str, fmt: str = "parquet", before: int | None = None
 ) -> DataFrame:
-    """All rows written by :func:`write_batch_once` into ``folder``."""
-    target = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    if not is_directory(spark, folder):
-        return spark.createDataFrame([], target)
-    frame = spark.read.format(fmt).load(folder)
-    return frame.select(*[frame[f.name].cast(f.dataType) for f in target.fields])
+    """All rows written by :func:`write_batch_once` into ``folder``, or those of batches ``before`` one."""
+    folder = folder.rstrip("/")
+    batches = [name for name in children(spark, folder) if name.startswith(BATCH_PREFIX)]
+    if before is not None:
+        batches = [name for name in batches if int(name.removeprefix(BATCH_PREFIX)) < before]
+    complete = [path for name in batches if (path := _complete_attempt(spark, f"{folder}/{name}"))]
+    if not complete:
+        return spark.createDataFrame([], schema)
+    return spark.read.format(fmt).schema(schema).load(complete)

@@ -7,6 +7,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import StructType
 
 from ledgerflow.operators.lines import numbered_lines, row_positions
 from ledgerflow.plans import files
@@ -69,6 +70,29 @@ def test_csv_load_rules(spark):
     assert bad == [5, 6, 7]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_text_is_kept_exactly(spark, line_end):
+    """Lines made up for the test: carriage return in a text, empty and quoted texts, a far column."""
+    fillers = [f"x{i}" for i in range(70)]
+    header = ["cod_acct_no", "cod_dep_no", "cod_prod", "cod_ccy", *fillers, "cod_dep_stat"]
+    values = ["1", "2", "a\rb", "", *fillers, '"say ""hi"", ok"']
+    lines = [(1, ",".join(header)), (2, ",".join(values)), (3, "1,3")]
+    returns = line_end.removesuffix("\n")
+    rows = [("f", "f", number, line + returns) for number, line in lines]
+    target = StructType.fromDDL("cod_acct_no bigint, cod_dep_no bigint, cod_prod string, cod_ccy string, cod_dep_stat string")
+    frame = spark.createDataFrame(rows, "path string, file_name string, line_no bigint, line string")
+    got = {r.cod_dep_no: tuple(r)[5:8] for r in files.classify_deposit_lines(frame, target).collect()}
+    assert got == {2: ("a\rb", "", 'say "hi", ok'), 3: (None, None, None)}
+
+
+def test_exported_line_breaks_read_back(spark):
+    folder = f"{tempfile.mkdtemp(prefix='ledgerflow-export-')}/out"
+    rows = [("a\r\nb",), ("c\rd",), ("e\nf",), ("",), (None,)]
+    files.export_csv(spark.createDataFrame(rows, "t string").selectExpr("1 as n", "t"), folder)
+    got = files.read_exported_csv(spark, folder, "n int, t string").collect()
+    assert {r.t for r in got} == {t for (t,) in rows}
+
+
 def test_export_fails_if_folder_exists(spark):
     folder = tempfile.mkdtemp(prefix="ledgerflow-export-")
     with pytest.raises(Exception):
@@ -80,8 +104,10 @@ def test_file_inventory_lists_files_at_any_depth(spark):
     os.makedirs(os.path.join(folder, "sub"))
     _write(folder, "a.txt", "abc")
     _write(os.path.join(folder, "sub"), "b.txt", "héllo\n")
+    for name in ("empty", "_marker", ".hidden"):
+        _write(folder, name, "")
     got = {(r.name, r.length) for r in files.file_inventory(spark, folder).collect()}
-    assert got == {("a.txt", 3), ("b.txt", 7)}
+    assert got == {("a.txt", 3), ("b.txt", 7), ("empty", 0), ("_marker", 0), (".hidden", 0)}
 
 
 def test_insert_values_by_position_and_lossless(spark):

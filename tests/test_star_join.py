@@ -21,8 +21,8 @@ DEPOSIT = "cod_acct_no bigint, bal_principal decimal(18,2), rat_dep_int int, rat
 
 def deposit(**change):
     row = dict(
-        cod_acct_no=4000000000000001, bal_principal=None, rat_dep_int=49, rat_prod_var=30,
-        rat_dep_int_var=21, cod_dep_no=1, dat_dep_date="8/31/2020", dat_maturity="05-09-2021",
+        cod_acct_no=4000000000000001, bal_principal=None, rat_dep_int=55, rat_prod_var=33,
+        rat_dep_int_var=12, cod_dep_no=1, dat_dep_date="3/7/2022", dat_maturity="03-07-2023",
         bal_principal_ytd=None, CTR_DEP_TERM=12, cod_cust=7, cod_prod="P1", cod_ccy="C1",
         cod_cc_brn="0001", cod_dep_stat="ACTV", time=T0,
     )

@@ -13,6 +13,8 @@ from ledgerflow.plans import indexing, messaging, monitoring, reports
 from ledgerflow.plans.deposits import DEPOSIT_SCHEMA, load_deposit_tables, stream_deposit_tables
 from ledgerflow.sources.index import SearchIndex, append_stream, read_documents
 from ledgerflow.sources.tables import read_folder_table, read_table_stream
+from ledgerflow.sources.topics import Topic
+from ledgerflow.streaming.batches import read_batches, write_batch_once
 from ledgerflow.streaming.runs import finish
 from ledgerflow.streaming.state import read_running_count, start_running_count
 from tests.compare import assert_same_bag, bag
@@ -90,7 +92,7 @@ def _expected_invoices(records):
         if not (parts[0].isascii() and parts[0].isdigit() and parts[1].isascii() and parts[1].isdigit()):
             continue
         invoice, millis = int(parts[0]), int(parts[1])
-        if invoice >= 2**63 or millis > 253402300799999:
+        if invoice >= 2**63 or millis > (2**63 - 1) // 1000:
             continue
         sale = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=millis)
         out[(r.partition, r.offset, invoice, sale, parts[2], parts[3], r.timestamp)] += 1
@@ -258,3 +260,32 @@ def test_id_index_replay_leaves_same_contents(spark, odd):
             first = bag(tuple(r) for r in docs.collect())
     assert bag(tuple(r) for r in docs.collect()) == first
     assert max(first.values()) == 1
+
+
+def test_late_and_repeated_invoices(spark):
+    """Records made up for the test arrive days late, twice, or malformed."""
+    folder = tempfile.mkdtemp(prefix="ledgerflow-invoices-")
+    start = dt.datetime(2024, 3, 10)
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+
+    def run(records):
+        rows = [(None, value, "pos_invoices", part, offset, start - dt.timedelta(days=days), 0) for part, offset, value, days in records]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/topic")
+        topic = Topic.offline("pos_invoices", f"{folder}/topic")
+        finish(messaging.start_invoice_parse(spark, topic, f"{folder}/good", f"{folder}/bad", f"{folder}/checkpoint"))
+
+    run([(0, 1, b"7,1000,shop,till", 0), (0, 2, b"", 0), (0, 3, b"7,12\n,shop,till", 0), (0, 4, b"7,1000, ,till", 0)])
+    run([(1, 1, b"8,253402300800000,shop,till", 3), (0, 1, b"7,1000,shop,till", 5), (0, 2, b"", 0), (1, 2, b"a,b", 4)])
+    good = read_batches(spark, f"{folder}/good", messaging.INVOICE_SCHEMA).select("partition", "offset", "invoice_no")
+    bad = read_batches(spark, f"{folder}/bad", messaging.QUARANTINE_SCHEMA).select("partition", "offset", "reason")
+    assert sorted(tuple(r) for r in good.collect()) == [(0, 1, 7), (1, 1, 8)]
+    assert sorted(tuple(r) for r in bad.collect()) == [(0, 2, "empty"), (0, 3, "time"), (0, 4, "store"), (1, 2, "fields")]
+
+
+def test_failed_attempts_do_not_count(spark):
+    folder = tempfile.mkdtemp(prefix="ledgerflow-batches-")
+    spark.range(1).write.parquet(f"{folder}/batch_id=0/failed")
+    os.remove(f"{folder}/batch_id=0/failed/_SUCCESS")
+    assert write_batch_once(spark.range(1), folder, 0)
+    assert not write_batch_once(spark.range(1), folder, 0)
+    assert read_batches(spark, folder, "id long").count() == 1
