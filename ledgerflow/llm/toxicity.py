@@ -19,10 +19,10 @@ from ledgerflow.llm.tables import sample_by
 from ledgerflow.sources.tables import read_folder_table
 
 NGRAM_SIZES = (5,)
-SLOT_BITS = 22
+SLOT_BITS = 20
 MIN_SCORE = 0.3
 # Texts of at most this many characters are scored together.
-BATCH_CHARS = 1 << 21
+BATCH_CHARS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -128,14 +128,16 @@ def score_texts(texts: Iterable[str | None], model: ToxicityModel) -> np.ndarray
     return np.concatenate(scores)
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame, max_per_label: int = 4000) -> ToxicityModel:
+def fit_on_labels(docs: DataFrame, labels: DataFrame, max_toxic: int = 1500, max_other: int = 3000) -> ToxicityModel:
     """Learn from the documents that ``labels`` (doc_id, toxic 0 or 1) marks.
 
-    At most ``max_per_label`` documents of either label are read, those whose
-    id has the smallest hashes, so the fit costs the same at any corpus size.
+    At most ``max_toxic`` toxic and ``max_other`` other documents are read, those
+    whose id has the smallest hashes, so the fit costs the same at any corpus size.
     """
     marked = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
-    chosen = sample_by(marked, "toxic", max_per_label)
+    chosen = sample_by(marked.where("toxic = 1"), "toxic", max_toxic).unionByName(
+        sample_by(marked.where("toxic = 0"), "toxic", max_other)
+    )
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "toxic").collect()
     return fit([row.text or "" for row in rows], np.array([row.toxic for row in rows], dtype=float))
 
