@@ -20,6 +20,7 @@ from ledgerflow.sources.tables import read_folder_table
 
 BLOCK_ROWS = 4096
 QUERY_ROWS = 512
+QUERIES_AT_ONCE = 16
 TOP = 20
 
 
@@ -44,14 +45,25 @@ def _matrix(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def block_scores(searched: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    """Inner products (query, row) of two blocks of weights by term."""
-    scores = np.zeros((queries.shape[1], searched.shape[1]), dtype=np.int64)
-    for row_weights, query_weights in zip(searched, queries):
-        rows, asking = np.flatnonzero(row_weights), np.flatnonzero(query_weights)
-        if len(rows) == len(row_weights) and len(asking) == len(query_weights):
-            scores += query_weights[:, None] * row_weights
-        else:
-            scores[np.ix_(asking, rows)] += query_weights[asking, None] * row_weights[rows]
+    """Inner products (query, row) of two blocks of weights by term.
+
+    A few queries at a time collect their scores, so that these stay in the
+    processor's cache while all terms are added. A term that few rows have
+    touches those only.
+    """
+    largest = len(searched) * int(np.abs(searched).max(initial=0)) * int(np.abs(queries).max(initial=0))
+    exact = np.int32 if largest < 1 << 31 else np.int64
+    searched, queries = searched.astype(exact), queries.astype(exact)
+    postings = [np.flatnonzero(weights) for weights in searched]
+    scores = np.zeros((queries.shape[1], searched.shape[1]), dtype=exact)
+    for first in range(0, len(scores), QUERIES_AT_ONCE):
+        part = scores[first : first + QUERIES_AT_ONCE]
+        added = np.empty_like(part)
+        for weights, rows, asking in zip(searched, postings, queries[:, first : first + QUERIES_AT_ONCE]):
+            if len(rows) * 8 < len(weights):
+                part[:, rows] += asking[:, None] * weights[rows]
+            else:
+                part += np.multiply(asking[:, None], weights, out=added)
     return scores
 
 
@@ -87,7 +99,7 @@ def search(rows: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
                 for query, own in enumerate(scores):
                     others = np.flatnonzero(ids != query_ids[query])
                     best = others[best_rows(own[others], top)]
-                    found.append((np.full(len(best), query_ids[query]), ids[best], own[best]))
+                    found.append((np.full(len(best), query_ids[query]), ids[best], own[best].astype(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(column)) for column in zip(*found, strict=True)],
                     names=["query_id", "id", "score"],
