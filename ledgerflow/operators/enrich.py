@@ -237,13 +237,20 @@ def streaming_left_star_join(
     fact: DataFrame,
     lookups: Sequence[tuple[Lookup, DataFrame]],
     min_age: str | None,
-    watermark: str,
+    watermark: str | None = None,
     max_age: str | None = None,
     time_column: str = "time",
     salt_buckets: Mapping[str, int] | None = None,
+    wait: str | None = None,
 ) -> DataFrame:
     """Left star join of streams, emitting every fact row exactly once when final.
 
+    When a row is final depends on one of two clocks. With ``wait``, it is that
+    of the arrivals: a fact row waits so long for lookup rows that arrive after
+    it, and no row is ever too late, whatever its ``time``. With ``watermark``
+    instead, it is the rows' own ``time``, and rows that arrive further behind
+    the newest ones than this delay are dropped.
+
     Chaining stream-stream outer joins loses rows: a fact row released with
     NULLs by one join at watermark eviction reaches the next join already
     behind that join's eviction point, and is dropped there if it has no
@@ -255,10 +262,10 @@ def streaming_left_star_join(
       a self-probe that matches nothing and stands for the row itself;
     * one stream-stream left join on (lookup, key, salt) with the age
       condition releases each unmatched probe with NULLs once the watermark
-      passes ``time - min_age``;
+      shows that no match can still arrive;
     * an append-mode aggregation keyed by the whole fact row gathers the
-      probes' results and is final once the watermark passes the row's time,
-      by which point every probe has delivered its matches or its NULL row;
+      probes' results and is final once every probe has delivered its matches
+      or its NULL row;
     * the matches of each lookup are multiplied out. Identical fact rows
       share a group, so the group counts its copies (self-probes) and each
       lookup's list, which holds every match once per copy, is thinned back to
@@ -270,7 +277,10 @@ def streaming_left_star_join(
     groups hold one fact row and its few matches, so no group is hot.
     """
     salt_buckets = dict(salt_buckets or {})
-    fact = fact if has_watermark(fact, time_column) else fact.withWatermark(time_column, watermark)
+    if wait is not None:
+        fact = fact.withColumn("__arrived", F.current_timestamp()).withWatermark("__arrived", "0 seconds")
+    elif not has_watermark(fact, time_column):
+        fact = fact.withWatermark(time_column, watermark)
     fact_columns = fact.columns
 
     carried: dict[str, list[str]] = {}
@@ -288,7 +298,12 @@ def streaming_left_star_join(
             key.cast("string").alias("__key"),
             *payload,
             F.col(time_column).alias("__lookup_time"),
-        ).withWatermark("__lookup_time", watermark)
+        )
+        if wait is not None:
+            side = side.withColumn("__lookup_arrived", F.current_timestamp())
+            side = side.withWatermark("__lookup_arrived", "0 seconds")
+        else:
+            side = side.withWatermark("__lookup_time", watermark)
         # NULL keys never match; Spark would filter them before the watermark
         # anyway, so heartbeat rows need a key that matches nothing.
         side = side.where(F.col("__key").isNotNull())
@@ -337,6 +352,8 @@ def streaming_left_star_join(
         condition = condition & (F.col(time_column) >= F.col("__lookup_time") + interval(min_age))
     if max_age is not None:
         condition = condition & (F.col("__lookup_time") >= F.col(time_column) - interval(max_age))
+    if wait is not None:
+        condition = condition & (F.col("__lookup_arrived") <= F.col("__arrived") + interval(wait))
     answered = probing.join(lookup_rows, condition, "left")
 
     lists = {name: f"{name}__matches" for name in carried}
@@ -361,7 +378,7 @@ def streaming_left_star_join(
         )
     result = result.withColumn("__copy", F.explode(F.array_repeat(F.lit(True), F.col("__copies"))))
     hits = [f"{spec.name}__hit" for spec, _ in lookups if not spec.columns]
-    return result.drop("__copy", "__copies", *hits)
+    return result.drop("__copy", "__copies", "__arrived", *hits)
 
 
 def _names(spec: Lookup) -> list[str]:

@@ -8,9 +8,10 @@ resumes after a stop without losing or repeating rows. The variants:
   arrives after its deposit still produces the joined document.
 * :func:`start_min_age_index` - left joins where a lookup row matches only if
   it is at least ``min_age`` older than the deposit (by the rows' own
-  ``time``). Watermarks let Spark emit a deposit without a match once no
-  old-enough lookup row can still arrive; ``lateness`` is how late a row may
-  arrive and still count.
+  ``time``). A deposit is indexed once it has waited ``lateness`` for lookup
+  rows that arrive after it. No deposit is too late to be indexed.
+* :func:`start_late_dropping_index` - the same left joins, without rows that
+  arrive over a minute behind the newest ones.
 * :func:`start_wall_clock_index` - the same left joins with every input stamped
   with processing time on arrival and one-minute watermarks.
 * :func:`start_static_lookup_index` - deposits as a stream, the six lookups read
@@ -73,8 +74,7 @@ HOT_KEY_BUCKETS: Mapping[str, int] = {
 }
 
 DEFAULT_MIN_AGE = "10 minutes"
-# How late a row may arrive (behind the newest row time seen) and still be
-# joined. Deposits can be re-sent hours after newer ones.
+# How long a deposit waits for lookup rows that arrive after it.
 DEFAULT_LATENESS = "1 day"
 # The one-minute input watermark the wall-clock and late-dropping variants use.
 SHORT_WATERMARK = "1 minute"
@@ -103,12 +103,15 @@ def inner_enriched_stream(
 def min_age_enriched_stream(
     tables: DepositTables,
     min_age: str = DEFAULT_MIN_AGE,
-    watermark: str | None = DEFAULT_LATENESS,
+    wait: str | None = DEFAULT_LATENESS,
+    watermark: str | None = None,
     max_age: str | None = None,
     salt_buckets: Mapping[str, int] | None = HOT_KEY_BUCKETS,
 ) -> DataFrame:
     """Every deposit left-joined to lookup rows at least ``min_age`` older.
 
+    ``wait`` is how long a deposit stays open for lookup rows that arrive after
+    it. With ``wait=None``, rows later than ``watermark`` are dropped instead.
     Adds ``time``, the processing time at which each record is produced.
     """
     if tables.deposits.isStreaming and any(df.isStreaming for df in tables.lookups.values()):
@@ -119,6 +122,7 @@ def min_age_enriched_stream(
             max_age=max_age,
             watermark=watermark,
             salt_buckets=salt_buckets,
+            wait=wait,
         )
     else:
         joined = star_join(
@@ -156,7 +160,25 @@ def start_min_age_index(
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Index every deposit, enriched by lookup rows at least ``min_age`` older."""
-    records = min_age_enriched_stream(tables, min_age=min_age, watermark=lateness)
+    records = min_age_enriched_stream(tables, min_age=min_age, wait=lateness)
+    return append_stream(records, index, checkpoint, query_name, trigger)
+
+
+def start_late_dropping_index(
+    tables: DepositTables,
+    index: SearchIndex,
+    checkpoint: str,
+    min_age: str = DEFAULT_MIN_AGE,
+    watermark: str = SHORT_WATERMARK,
+    trigger: Mapping[str, object] | None = CATCH_UP,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """The left-join index without deposits and lookup rows that arrive late.
+
+    A row is late if its ``time`` is ``watermark`` or more behind the newest
+    one of the stream that lags most.
+    """
+    records = min_age_enriched_stream(tables, min_age=min_age, wait=None, watermark=watermark)
     return append_stream(records, index, checkpoint, query_name, trigger)
 
 
@@ -179,7 +201,7 @@ def start_wall_clock_index(
         deposits=tables.deposits.withColumn("time", F.current_timestamp()),
         lookups={n: df.withColumn("time", F.current_timestamp()) for n, df in tables.lookups.items()},
     )
-    records = min_age_enriched_stream(stamped, min_age=min_age, watermark=watermark)
+    records = min_age_enriched_stream(stamped, min_age=min_age, wait=None, watermark=watermark)
     return append_stream(records, index, checkpoint, query_name, trigger)
 
 

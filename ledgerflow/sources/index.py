@@ -5,23 +5,26 @@ Elasticsearch Spark connector and the resource an index name; connection
 options (nodes, user, password, TLS, WAN-only) come from the environment, never
 from code, and are redacted whenever the endpoint is printed. Without a
 connector, :meth:`SearchIndex.offline` keeps documents as JSON lines in a
-folder with the same operations:
+folder with the same operations. Every writer has a part folder of its own:
 
-* appends go through Spark's file sink (exactly once per micro-batch, tracked
-  by the sink log next to the files);
+* streams append through Spark's file sink (exactly once per micro-batch,
+  tracked by the sink log next to the files), batches as a whole once complete;
 * writes by id append each batch with its batch number, and readers keep one
   document per id (the one from the latest batch), so replays and retries
   converge on the same contents as an upsert would;
-* replacing the contents writes a new generation folder; readers only see the
-  newest generation, and nothing is deleted.
+* replacing the contents writes a new generation folder; readers see the newest
+  complete generation, and nothing is deleted.
 
 A missing connector is an error, never a silent fallback.
 """
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import os
 import time
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -30,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
-from ledgerflow.sources.paths import children, is_directory
+from ledgerflow.sources.paths import children, exists
 
 CONNECTOR_FORMAT = "org.elasticsearch.spark.sql"
 OFFLINE_FORMAT = "json"
@@ -53,6 +56,8 @@ ENVIRONMENT_OPTIONS = {
 
 BATCH_COLUMN = "__batch"
 GENERATION_PREFIX = "generation="
+# Parts of a generation: what it began with, later batches, streams and writes by id.
+CONTENTS, BATCH_PREFIX, STREAM_PREFIX, BY_ID = "contents", "batch-", "stream-", "by-id"
 
 
 @dataclass(frozen=True)
@@ -103,9 +108,21 @@ def _generations(spark: SparkSession, index: SearchIndex) -> list[str]:
 
 def current_location(spark: SparkSession, index: SearchIndex) -> str:
     """Folder holding the offline index's current documents."""
-    generations = _generations(spark, index)
-    latest = generations[-1] if generations else f"{GENERATION_PREFIX}{0:020d}"
-    return f"{index.resource}/{latest}"
+    for generation in reversed(_generations(spark, index)):
+        if exists(spark, f"{index.resource}/{generation}/{CONTENTS}/_SUCCESS"):
+            return f"{index.resource}/{generation}"
+    return f"{index.resource}/{GENERATION_PREFIX}{0:020d}"
+
+
+def _part_folders(spark: SparkSession, index: SearchIndex) -> list[str]:
+    """Folders with the offline index's current documents, without unfinished batches."""
+    location = current_location(spark, index)
+
+    def finished(name: str) -> bool:
+        marker = "_spark_metadata" if name.startswith(STREAM_PREFIX) else "_SUCCESS"
+        return exists(spark, f"{location}/{name}/{marker}")
+
+    return [f"{location}/{name}" for name in children(spark, location) if finished(name)]
 
 
 def _new_generation(spark: SparkSession, index: SearchIndex) -> str:
@@ -130,7 +147,9 @@ def append_stream(
     if trigger:
         writer = writer.trigger(**trigger)
     if index.is_offline:
-        location = current_location(df.sparkSession, index)
+        # A sink log belongs to one checkpoint.
+        stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+        location = f"{current_location(df.sparkSession, index)}/{STREAM_PREFIX}{stream}"
         return writer.format("json").options(**OFFLINE_WRITE_OPTIONS).start(location)
     return writer.format(index.format).options(**index.options).start(index.resource)
 
@@ -157,7 +176,7 @@ def upsert_stream(
             .option("es.write.operation", "upsert")
             .start(index.resource)
         )
-    location = current_location(df.sparkSession, index)
+    location = f"{current_location(df.sparkSession, index)}/{BY_ID}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (
@@ -173,7 +192,7 @@ def upsert_stream(
 def replace_contents(df: DataFrame, index: SearchIndex) -> None:
     """Replace everything in the index with the rows of ``df``."""
     if index.is_offline:
-        location = _new_generation(df.sparkSession, index)
+        location = f"{_new_generation(df.sparkSession, index)}/{CONTENTS}"
         df.write.mode("errorifexists").options(**OFFLINE_WRITE_OPTIONS).json(location)
         return
     df.write.format(index.format).options(**index.options).mode("overwrite").save(index.resource)
@@ -183,7 +202,7 @@ def append_batch(df: DataFrame, index: SearchIndex) -> None:
     """Append a bounded frame's rows to the index."""
     if index.is_offline:
         location = current_location(df.sparkSession, index)
-        df.write.mode("append").options(**OFFLINE_WRITE_OPTIONS).json(location)
+        df.write.options(**OFFLINE_WRITE_OPTIONS).json(f"{location}/{BATCH_PREFIX}{uuid.uuid4().hex}")
         return
     df.write.format(index.format).options(**index.options).mode("append").save(index.resource)
 
@@ -207,9 +226,9 @@ def read_documents(
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in target.fields])
         return df
 
-    location = current_location(spark, index)
+    parts = _part_folders(spark, index)
     reader = spark.read.options(**OFFLINE_READ_OPTIONS)
-    if not is_directory(spark, location):
+    if not parts:
         if schema is None:
             raise ValueError(f"index {index} holds no documents and no schema was given")
         return spark.createDataFrame([], schema)
@@ -218,7 +237,8 @@ def read_documents(
         if id_column is not None:
             target = target.add(BATCH_COLUMN, LongType())
         reader = reader.schema(target)
-    df = reader.json(location)
+    # One read per part, as Spark consults a sink log only for a single path.
+    df = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(reader.json, parts))
     if id_column is None:
         return df
     value_columns = [c for c in df.columns if c != BATCH_COLUMN]

@@ -10,9 +10,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import indexing, messaging, monitoring, reports
-from ledgerflow.plans.deposits import DEPOSIT_SCHEMA, load_deposit_tables, stream_deposit_tables
-from ledgerflow.sources.index import SearchIndex, append_stream, read_documents
-from ledgerflow.sources.tables import read_folder_table, read_table_stream
+from ledgerflow.plans.deposits import ALL_TABLES, DEPOSIT_SCHEMA, load_deposit_tables, stream_deposit_tables
+from ledgerflow.sources.index import SearchIndex, append_batch, append_stream, read_documents, replace_contents
+from ledgerflow.sources.tables import read_folder_table, read_table_stream, table_path
 from ledgerflow.sources.topics import Topic
 from ledgerflow.streaming.batches import read_batches, write_batch_once
 from ledgerflow.streaming.runs import finish
@@ -143,8 +143,6 @@ def test_id_index_holds_one_document_per_distinct_record(spark, odd):
 
 def _split_copy(spark, source, target, parts):
     """Copy each table into ``parts`` files, in an arbitrary row order."""
-    from ledgerflow.plans.deposits import ALL_TABLES
-    from ledgerflow.sources.tables import table_path
 
     for name in ALL_TABLES:
         frame = read_folder_table(spark, source, name)
@@ -167,11 +165,9 @@ def test_inner_index_with_late_lookups_equals_batch(spark, small):
 def _split_by_time(spark, source, target, cuts):
     """Copy each table as appends of consecutive time ranges, oldest first.
 
-    Rows then arrive in time order, as the tables grow, so no row is later
-    than the streams' lateness allows.
+    Rows then arrive in time order, as the tables grow, so a deposit need not
+    wait for lookup rows.
     """
-    from ledgerflow.plans.deposits import ALL_TABLES
-    from ledgerflow.sources.tables import table_path
 
     bounds = [dt.datetime(1900, 1, 1), *cuts, dt.datetime(2200, 1, 1)]
     for name in ALL_TABLES:
@@ -190,10 +186,10 @@ def test_left_index_over_many_batches_equals_batch(spark, small):
     index = SearchIndex.offline(os.path.join(work, "index"))
     checkpoint = os.path.join(work, "checkpoint")
     streams = stream_deposit_tables(spark, tables, max_files_per_trigger=1)
-    finish(indexing.start_min_age_index(streams, index, checkpoint))
+    finish(indexing.start_min_age_index(streams, index, checkpoint, lateness="0 seconds"))
     _append_heartbeats(spark, tables)
     streams = stream_deposit_tables(spark, tables, max_files_per_trigger=1)
-    finish(indexing.start_min_age_index(streams, index, checkpoint))
+    finish(indexing.start_min_age_index(streams, index, checkpoint, lateness="0 seconds"))
     got = read_documents(spark, index, indexing.STAMPED_RECORD_SCHEMA).drop("time")
     got = got.where(F.col("cod_dep_no") != HEARTBEAT_NUMBER)
     assert bag(tuple(r) for r in got.collect()) == bag(tuple(r) for r in expected)
@@ -204,8 +200,6 @@ HEARTBEAT_NUMBER = -(2**63)
 
 def _append_heartbeats(spark, tables):
     """One far-future row per table, with keys that match nothing (made up for the test)."""
-    from ledgerflow.plans.deposits import ALL_TABLES
-    from ledgerflow.sources.tables import table_path
     from pyspark.sql.types import LongType, StringType, TimestampType
 
     for name in ALL_TABLES:
@@ -237,7 +231,7 @@ def test_age_window_stream_equals_batch(spark, small):
 
     def run():
         streams = stream_deposit_tables(spark, tables, max_files_per_trigger=1)
-        records = indexing.min_age_enriched_stream(streams, max_age="30 days")
+        records = indexing.min_age_enriched_stream(streams, wait="0 seconds", max_age="30 days")
         finish(append_stream(records, index, checkpoint, trigger={"availableNow": True}))
 
     run()
@@ -289,3 +283,41 @@ def test_failed_attempts_do_not_count(spark):
     assert write_batch_once(spark.range(1), folder, 0)
     assert not write_batch_once(spark.range(1), folder, 0)
     assert read_batches(spark, folder, "id long").count() == 1
+
+
+def test_deposits_that_arrive_days_late_are_indexed(spark, small):
+    """After a restart, deposits older than all before still find their lookup rows."""
+    work = _scratch()
+    tables = os.path.join(work, "tables")
+    for name in ALL_TABLES[1:]:
+        read_folder_table(spark, small, name).write.parquet(table_path(tables, name))
+    deposits = read_folder_table(spark, small, "td_dep_mast")
+    index, checkpoint = SearchIndex.offline(os.path.join(work, "index")), os.path.join(work, "checkpoint")
+    late = F.col("time") < dt.datetime(2024, 3, 20)
+    for part in (deposits.where(~late), deposits.where(late)):
+        part.write.mode("append").parquet(table_path(tables, "td_dep_mast"))
+        for _ in range(2):
+            streams = stream_deposit_tables(spark, tables)
+            finish(indexing.start_min_age_index(streams, index, checkpoint, lateness="0 seconds"))
+            _append_heartbeats(spark, tables)
+    got = read_documents(spark, index, indexing.RECORD_SCHEMA).where(F.col("cod_dep_no") != HEARTBEAT_NUMBER)
+    assert_same_bag(got, small, reports.DEPOSIT_REPORT_MIN_AGE_SQL)
+
+
+def test_index_keeps_its_documents_during_a_rebuild(spark):
+    work = _scratch()
+    index = SearchIndex.offline(os.path.join(work, "index"))
+    append_batch(spark.range(5), index)
+    replace_contents(spark.range(3), index)
+    os.makedirs(os.path.join(work, "index", "generation=" + "9" * 20, "contents"))
+    assert read_documents(spark, index, "id long").count() == 3
+
+
+def test_batch_append_after_a_stream_is_read_back(spark):
+    work = _scratch()
+    index = SearchIndex.offline(os.path.join(work, "index"))
+    spark.range(10).write.parquet(os.path.join(work, "table"))
+    stream = read_table_stream(spark, os.path.join(work, "table"))
+    finish(append_stream(stream, index, os.path.join(work, "checkpoint"), trigger={"availableNow": True}))
+    append_batch(spark.range(10, 15), index)
+    assert sorted(row.id for row in read_documents(spark, index, "id long").collect()) == list(range(15))
