@@ -10,7 +10,8 @@ import struct
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_REMEMBERED_WORDS = 1_000_000
+# A worker process keeps them between tasks, in about 60 MB.
+MAX_REMEMBERED_WORDS = 250_000
 # A stop or comma that touches more than the word before it.
 _JOINED_MARK = re.compile(r"[.,](?:\S|(?<=[^\w\s].)|(?<=_.))")
 
