@@ -29,20 +29,20 @@ BAND_VALUES = 5
 # MinHash values compared at a time, and the least probability to go on.
 STEP_VALUES = 32
 TOLERANCE = 1e-6
-BATCH_ROWS = 512
+BATCH_ROWS = 256
+# Words are hashed in stretches of about so many bytes, however long a text is.
+STRETCH_BYTES = 1 << 17
 # Candidates are compared in blocks of so many documents.
 BLOCK_ROWS = 1024
-FEATURES_AT_ONCE = 8192
+FEATURES_AT_ONCE = 1024
 
 _SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _MULTIPLIERS = np.random.default_rng(5).integers(0, 1 << 32, BANDS * BAND_VALUES, dtype=np.uint32) | np.uint32(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, hash) of every word, in order; case doesn't count."""
-    parts = [(text or "").lower().encode("utf-8", "surrogatepass") + b" " for text in texts]
-    data = np.frombuffer(b"".join(parts), dtype=np.uint8)
+def _hash_stretch(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(place, hash) of every word in ``data``."""
     letters = np.flatnonzero(~_SPACES[data])
     if not len(letters):
         return np.empty(0, np.int64), np.empty(0, np.uint64)
@@ -51,8 +51,24 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     spread = (place.astype(np.uint64) + np.uint64(1)) * _MIX
     spread ^= spread >> np.uint64(29)
     hashes = np.add.reduceat((data[letters].astype(np.uint64) + np.uint64(1)) * (spread | np.uint64(1)), first) * _MIX
+    return letters[first], hashes ^ (hashes >> np.uint64(31))
+
+
+def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, hash) of every word, in order; case doesn't count."""
+    parts = [(text or "").lower().encode("utf-8", "surrogatepass") + b" " for text in texts]
     ends = np.cumsum([len(part) for part in parts])
-    return np.searchsorted(ends, letters[first], side="right"), hashes ^ (hashes >> np.uint64(31))
+    joined = b"".join(parts)
+    places, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    start = 0
+    while start < len(joined):
+        # Every text ends with a space, so a stretch never ends within a word.
+        end = joined.find(b" ", min(start + STRETCH_BYTES, len(joined) - 1)) + 1
+        found, hashed = _hash_stretch(np.frombuffer(joined, np.uint8, end - start, start))
+        places.append(found + start)
+        hashes.append(hashed)
+        start = end
+    return np.searchsorted(ends, np.concatenate(places), side="right"), np.concatenate(hashes)
 
 
 def ngram_hashes(owner: np.ndarray, words: np.ndarray, size: int = NGRAM_WORDS) -> tuple[np.ndarray, np.ndarray]:
