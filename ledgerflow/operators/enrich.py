@@ -15,19 +15,15 @@ Plan choices, all of which leave the result unchanged:
 
 * Lookups are projected to their key, carried columns and time before joining,
   which also keeps streaming state small.
-* Lookups declared small are broadcast after a row-count check and joined
-  first, so they run inside the fact scan's stage and filter rows before any
-  shuffle.
-* In batch, a growing lookup that carries no column of its own (only its key,
-  or nothing) and has no age bound is pre-aggregated to one row per key with
-  a row count, turning a many-to-many join into a many-to-one join; the fact
-  row is replicated by the product of the counts once, after the last join.
-* In left joins, fact rows with a NULL key get a second join key that spreads
-  them over several shuffle (or state-store) partitions instead of one.
-* Named lookups can be salted: fact rows get a deterministic bucket and the
-  lookup rows are replicated into every bucket, so one hot key (a pooled
-  account) is split over many tasks. This is exact: every fact row still meets
-  every lookup row of its key exactly once.
+* Spark decides by size which lookups it broadcasts, in a stream anew for every
+  micro-batch. Lookups declared small are joined first, so that an inner join
+  filters rows before any shuffle.
+* Both sides of a shuffled join are left ungrouped, so Spark can split the
+  partition of a hot key, or that of the NULL keys in a left join.
+* Where it can't (joins of streams, grouped lookups), lookups can be salted:
+  fact rows get a deterministic bucket and the lookup rows are replicated into
+  every bucket, so one hot key (a pooled account) is split over many tasks.
+  This is exact: every fact row still meets every lookup row of its key once.
 """
 
 from __future__ import annotations
@@ -39,7 +35,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import null_spreading_salt, row_salt
-from ledgerflow.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, each_has_at_most
 
 NULL_KEY_BUCKETS = 64
 
@@ -51,8 +46,8 @@ class Lookup:
     ``fact_key`` and ``lookup_key`` name the key columns; ``key_reading``
     optionally turns the lookup's key column into the fact key's type (for
     example account text into a number). ``columns`` are carried into the
-    output as ``<name>__<column>``. ``small`` marks tables of fixed size that
-    may be broadcast once their size has been checked.
+    output as ``<name>__<column>``. ``small`` marks tables that hardly grow;
+    they are joined first.
     """
 
     name: str
@@ -61,7 +56,6 @@ class Lookup:
     columns: tuple[str, ...] = ()
     key_reading: Callable[[Column], Column] | None = None
     small: bool = False
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
 
     def out(self, column: str) -> str:
         """Output name of a carried lookup column."""
@@ -100,137 +94,51 @@ def star_join(
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
     timed = min_age is not None or max_age is not None
-    streaming = fact.isStreaming or any(df.isStreaming for _, df in lookups)
     salt_buckets = dict(salt_buckets or {})
 
-    fact_columns = fact.columns
-    needs_spread = how == "left" or any(b > 1 for b in salt_buckets.values())
     result = fact
-    if needs_spread:
-        result = result.withColumn("__spread", F.xxhash64(*[F.col(c) for c in fact_columns]))
+    if salt_buckets:
+        result = result.withColumn("__spread", F.xxhash64(*[F.col(c) for c in fact.columns]))
     if watermark is not None and not has_watermark(fact, time_column):
         result = result.withWatermark(time_column, watermark)
 
-    prepared = [
-        _prepare_lookup(spec, df, timed, streaming, time_column, watermark)
-        for spec, df in lookups
-    ]
-    prepared = _broadcast_checked(prepared, lookups, salt_buckets)
-    # Broadcast (checked-small) lookups first: they pipeline into the scan
-    # stage and an inner join then filters rows before the shuffle joins.
-    prepared.sort(key=lambda p: not p[2])
-
-    multipliers = []
-    for spec, side, broadcast, count_column in prepared:
-        key = f"{spec.name}__key"
+    for spec, df in sorted(lookups, key=lambda lookup: not lookup[0].small):
+        side = _prepare_lookup(spec, df, timed, time_column, watermark)
+        key, salt = f"{spec.name}__key", f"{spec.name}__salt"
         condition = F.col(spec.fact_key) == F.col(key)
-        # A broadcast join does not shuffle the fact rows, so there is no
-        # partition for a hot key to overload and nothing to salt.
-        buckets = 1 if broadcast else salt_buckets.get(spec.name, 1)
-        salt = f"{spec.name}__salt"
+        buckets = salt_buckets.get(spec.name, 1)
         if buckets > 1:
             result = result.withColumn(f"{salt}_f", row_salt(F.col("__spread"), buckets))
             side = side.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
             condition = condition & (F.col(f"{salt}_f") == F.col(salt))
-        elif how == "left" and not broadcast:
-            result = result.withColumn(
-                f"{salt}_f",
-                null_spreading_salt(F.col(spec.fact_key), F.col("__spread"), NULL_KEY_BUCKETS),
-            )
-            side = side.withColumn(salt, F.lit(0))
-            condition = condition & (F.col(f"{salt}_f") == F.col(salt))
         if timed:
             lookup_time = F.col(f"{spec.name}__time")
             if min_age is not None:
                 condition = condition & (F.col(time_column) >= lookup_time + interval(min_age))
             if max_age is not None:
                 condition = condition & (lookup_time >= F.col(time_column) - interval(max_age))
-        result = result.join(side, condition, how)
-        drop = [key, f"{spec.name}__time", salt, f"{salt}_f"]
-        result = result.drop(*[c for c in drop if c in result.columns])
-        if count_column is not None:
-            multipliers.append(count_column)
-
-    if multipliers:
-        copies = None
-        for column in multipliers:
-            # A left-join miss leaves the count NULL: the fact row is kept once.
-            factor = F.coalesce(F.col(column), F.lit(1))
-            copies = factor if copies is None else copies * factor
-        result = result.withColumn("__copy", F.explode(F.array_repeat(F.lit(True), copies.cast("int"))))
-        result = result.drop("__copy", *multipliers)
-    if "__spread" in result.columns:
-        result = result.drop("__spread")
-    return result
+        result = result.join(side, condition, how).drop(key, f"{spec.name}__time", salt, f"{salt}_f")
+    return result.drop("__spread")
 
 
 def _prepare_lookup(
-    spec: Lookup,
-    df: DataFrame,
-    timed: bool,
-    streaming: bool,
-    time_column: str,
-    watermark: str | None,
-) -> tuple[Lookup, DataFrame, bool, str | None]:
-    """Project (and where possible pre-aggregate) one lookup side."""
+    spec: Lookup, df: DataFrame, timed: bool, time_column: str, watermark: str | None
+) -> DataFrame:
+    """Project one lookup to what its join needs."""
     key_column = F.col(spec.lookup_key)
     key = spec.key_reading(key_column) if spec.key_reading else key_column
     key_name = f"{spec.name}__key"
-    key_only = spec.key_reading is None and all(c == spec.lookup_key for c in spec.columns)
-
-    count_column = None
-    # Small lookups are broadcast whole; pre-aggregating them would only add
-    # a shuffle stage.
-    if not streaming and not timed and key_only and not spec.small:
-        # Carries at most its own key: one row per key with a count replaces
-        # the repeated rows; fact rows are replicated after the last join.
-        count_column = f"{spec.name}__n"
-        side = (
-            df.select(key.alias(key_name))
-            .where(F.col(key_name).isNotNull())
-            .groupBy(key_name)
-            .agg(F.count(F.lit(1)).alias(count_column))
-        )
-        for column in spec.columns:
-            side = side.withColumn(spec.out(column), F.col(key_name))
-    else:
-        selected = [key.alias(key_name)]
-        selected += [F.col(c).alias(spec.out(c)) for c in spec.columns]
-        if timed:
-            selected.append(F.col(time_column).alias(f"{spec.name}__time"))
-        side = df.select(*selected)
-        if watermark is not None and timed and side.isStreaming:
-            # Spark pushes NULL-key filters below the watermark, so a
-            # heartbeat row meant to move a quiet lookup's event time forward
-            # must carry a key that is not NULL (and matches nothing).
-            side = side.withWatermark(f"{spec.name}__time", watermark)
-        side = side.where(F.col(key_name).isNotNull())
-
-    return spec, side, False, count_column
-
-
-def _broadcast_checked(prepared, lookups, salt_buckets):
-    """Broadcast the lookups whose row count is proven within their bound.
-
-    Candidates are the lookups declared small and the fixed tables that would
-    otherwise be salted (a broadcast needs no salt). The rows of each
-    candidate's source are counted up to the bound (one job for all of them);
-    a lookup's prepared side never has more rows than its source, so the
-    bound holds for what is broadcast.
-    """
-    candidates = [
-        i
-        for i, (spec, side, _, _) in enumerate(prepared)
-        if not side.isStreaming and (spec.small or salt_buckets.get(spec.name, 1) > 1)
-    ]
-    sources = [lookups[i][1] for i in candidates]
-    within = each_has_at_most(sources, [prepared[i][0].max_broadcast_rows for i in candidates])
-    result = list(prepared)
-    for i, ok in zip(candidates, within):
-        if ok:
-            spec, side, _, count_column = result[i]
-            result[i] = (spec, F.broadcast(side), True, count_column)
-    return result
+    selected = [key.alias(key_name)]
+    selected += [F.col(c).alias(spec.out(c)) for c in spec.columns]
+    if timed:
+        selected.append(F.col(time_column).alias(f"{spec.name}__time"))
+    side = df.select(*selected)
+    if watermark is not None and timed and side.isStreaming:
+        # Spark pushes NULL-key filters below the watermark, so a
+        # heartbeat row meant to move a quiet lookup's event time forward
+        # must carry a key that is not NULL (and matches nothing).
+        side = side.withWatermark(f"{spec.name}__time", watermark)
+    return side.where(F.col(key_name).isNotNull())
 
 
 def streaming_left_star_join(

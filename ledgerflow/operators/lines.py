@@ -5,8 +5,7 @@ order. ``monotonically_increasing_id`` numbers the rows of a task
 consecutively, so within one split the line position is the row's id minus the
 split's first id. A small aggregate - one row per split - gives each split's
 line count; a running sum over the splits of a file, ordered by their byte
-offset, gives each split's first line number. The per-split table is tiny
-(files x splits), so it is joined back by broadcast after a size check.
+offset, gives each split's first line number.
 """
 
 from __future__ import annotations
@@ -14,10 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.sizing import broadcast_if_bounded
-
-MAX_SPLITS_BROADCAST = 1_000_000
-
 
 def numbered_lines(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
     """Every line of every file under ``folder`` as (path, file_name, line_no, line).
@@ -40,10 +35,7 @@ def numbered_lines(spark: SparkSession, folder: str, recursive: bool = True) ->
         Window.unboundedPreceding, -1
     )
     splits = splits.withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
-    splits, _ = broadcast_if_bounded(
-        splits.select("path", "split_start", "first_row_id", "lines_before"), MAX_SPLITS_BROADCAST
-    )
-    numbered = raw.join(splits, ["path", "split_start"])
+    numbered = raw.join(splits.drop("lines"), ["path", "split_start"])
     return numbered.select(
         "path",
         "file_name",
@@ -66,8 +58,7 @@ def row_positions(df: DataFrame, column: str = "position") -> DataFrame:
     )
     earlier = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
-    parts, _ = broadcast_if_bounded(parts.select("__pid", "__first", "__before"), MAX_SPLITS_BROADCAST)
-    positioned = tagged.join(parts, "__pid").withColumn(
+    positioned = tagged.join(parts.drop("__n"), "__pid").withColumn(
         column, F.col("__before") + F.col("__rid") - F.col("__first") + 1
     )
     return positioned.drop("__pid", "__rid", "__first", "__before")

@@ -15,7 +15,6 @@ from pyspark.sql.types import DecimalType, IntegralType, StringType, StructType
 from ledgerflow.functions.numbers import parse_plain_number
 from ledgerflow.functions.text import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from ledgerflow.operators.lines import numbered_lines
-from ledgerflow.operators.sizing import broadcast_if_bounded
 from ledgerflow.plans.deposits import DEPOSIT_SCHEMA, DEPOSIT_VALUE_COLUMNS, load_deposit_tables
 from ledgerflow.plans.reports import deposit_report
 from ledgerflow.plans.indexing import RECORD_SCHEMA
@@ -31,7 +30,6 @@ SAMPLE_EXPORT_SCHEMA = "Id bigint, Address string, Name string, amount decimal(1
 # A field of a CSV line and the comma before it: quoted, with inner quotes
 # doubled, or all text up to the next comma.
 CSV_FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
-MAX_HEADERS_BROADCAST = 1_000_000
 
 
 # CSV export ---------------------------------------------------------------
@@ -101,7 +99,6 @@ def classify_deposit_lines(lines: DataFrame, target: StructType) -> DataFrame:
         F.transform(_csv_fields(F.rtrim("line", F.lit("\r"))), lambda n: F.trim(n)).alias("header"),
         F.col("line").endswith("\r").alias("returns"),
     )
-    headers, _ = broadcast_if_bounded(headers, MAX_HEADERS_BROADCAST)
     data = lines.where(F.col("line_no") > 1).join(headers, "path")
     data = data.withColumn(
         "line", F.when(F.col("returns"), F.regexp_replace("line", r"\r\z", "")).otherwise(F.col("line"))

@@ -20,12 +20,12 @@ resumes after a stop without losing or repeating rows. The variants:
   a content-derived id so replays upsert instead of duplicating.
 * :func:`start_table_mirror` - every row of a table as one document.
 
-Stream-stream joins cannot broadcast and AQE does not re-plan micro-batches,
-so every lookup is salted by default: deposits are spread over buckets and
+Stream-stream joins cannot broadcast and AQE does not re-plan them, so there
+every lookup is salted by default: deposits are spread over buckets and
 the lookup rows are replicated into each bucket. This splits the keys one
 pooled account makes hot (customer and holder) and the few keys of the small
 lookups (a dozen statuses, one on most deposits). Lookups read as fixed
-tables are broadcast instead when their size is proven small. Results are
+tables are joined as Spark plans it in each micro-batch. Results are
 unchanged.
 """
 
@@ -132,7 +132,6 @@ def min_age_enriched_stream(
             min_age=min_age,
             max_age=max_age,
             watermark=watermark,
-            salt_buckets=salt_buckets,
         )
     # A second watermark on the output is rejected by Spark and nothing
     # stateful follows, so the output stamp is a plain column.
@@ -213,12 +212,7 @@ def start_static_lookup_index(
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Index streaming deposits left-joined to the lookups read as fixed tables."""
-    joined = star_join(
-        tables.deposits,
-        tables.bound(EXACT_TEXT_ACCOUNT),
-        how="left",
-        salt_buckets=HOT_KEY_BUCKETS,
-    )
+    joined = star_join(tables.deposits, tables.bound(EXACT_TEXT_ACCOUNT), how="left")
     return append_stream(deposit_record(joined), index, checkpoint, query_name, trigger)
 
 
@@ -241,7 +235,6 @@ def start_id_index(
         tables.bound(EXACT_TEXT_ACCOUNT),
         how="left",
         min_age=min_age,
-        salt_buckets=HOT_KEY_BUCKETS,
     )
     record = deposit_record(joined)
     documents = record.select(content_id(RECORD_COLUMNS).alias("doc_id"), *RECORD_COLUMNS)

@@ -2,8 +2,8 @@
 
 A *table folder* holds tables as ``<folder>/<name>.parquet``, each either a
 single Parquet file or a directory of part files (the shape appends produce).
-The format is configuration: deployments that keep tables in Delta pass
-``fmt="delta"``; everything else is unchanged.
+The session setting ``spark.ledgerflow.tableFormat`` names another format, such
+as ``delta``, for all jobs; tables are then read from ``<folder>/<name>.delta``.
 """
 
 from __future__ import annotations
@@ -16,9 +16,17 @@ from pyspark.sql.types import StructType
 from ledgerflow.sources.paths import is_directory
 
 
-def table_path(folder: str, name: str) -> str:
+TABLE_FORMAT = "spark.ledgerflow.tableFormat"
+
+
+def table_format(spark: SparkSession) -> str:
+    """Format of the tables in table folders: Parquet unless the session names another."""
+    return spark.conf.get(TABLE_FORMAT, "parquet")
+
+
+def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     """Location of table ``name`` inside a table folder."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
 def read_table(
@@ -42,7 +50,9 @@ def read_folder_table(
     spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None
 ) -> DataFrame:
     """Batch scan of table ``name`` in a table folder."""
-    return read_table(spark, table_path(folder, name), schema=schema)
+    fmt = table_format(spark)
+    # Delta keeps its own schema and takes none from the reader.
+    return read_table(spark, table_path(folder, name, fmt), fmt, schema=None if fmt == "delta" else schema)
 
 
 def read_table_stream(
@@ -56,12 +66,13 @@ def read_table_stream(
     """Stream of a table's rows: the existing ones first, then each append.
 
     File sources need a fixed schema; it is taken from the table unless given.
+    Delta tables bring their own.
     A single-file table is streamed by listing its parent folder with a file
     name filter, because a file path is not a valid stream source.
     """
-    if schema is None:
-        schema = read_table(spark, path, fmt, options).schema
-    reader = spark.readStream.format(fmt).schema(schema).options(**(options or {}))
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    if fmt != "delta":
+        reader = reader.schema(schema or read_table(spark, path, fmt, options).schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt in ("parquet", "json", "csv", "orc") and not is_directory(spark, path):
@@ -80,8 +91,9 @@ def read_folder_table_stream(
     """Stream of table ``name`` in a table folder."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
+    fmt = table_format(spark)
     return read_table_stream(
-        spark, table_path(folder, name), schema=schema, max_files_per_trigger=max_files_per_trigger
+        spark, table_path(folder, name, fmt), fmt, schema=schema, max_files_per_trigger=max_files_per_trigger
     )
 
 

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
-from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import account_number, account_number_exact_text
 from ledgerflow.operators.enrich import Lookup, star_join
 from ledgerflow.plans.deposits import EXACT_TEXT_ACCOUNT, INTEGER_ACCOUNT, DepositTables, deposit_record
-from ledgerflow.plans.reports import deposit_report, deposit_report_min_age
+from ledgerflow.plans.reports import deposit_report, deposit_report_min_age, lookup_misses
 
 T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
 OLD = T0 - dt.timedelta(hours=1)
@@ -21,8 +22,8 @@ DEPOSIT = "cod_acct_no bigint, bal_principal decimal(18,2), rat_dep_int int, rat
 
 def deposit(**change):
     row = dict(
-        cod_acct_no=4000000000000001, bal_principal=None, rat_dep_int=55, rat_prod_var=33,
-        rat_dep_int_var=12, cod_dep_no=1, dat_dep_date="3/7/2022", dat_maturity="03-07-2023",
+        cod_acct_no=4000000000000001, bal_principal=None, rat_dep_int=41, rat_prod_var=20,
+        rat_dep_int_var=9, cod_dep_no=1, dat_dep_date="5/19/2021", dat_maturity="05-19-2022",
         bal_principal_ytd=None, CTR_DEP_TERM=12, cod_cust=7, cod_prod="P1", cod_ccy="C1",
         cod_cc_brn="0001", cod_dep_stat="ACTV", time=T0,
     )
@@ -51,7 +52,7 @@ def rows(df):
 
 def test_rates_sum_to_roi(spark):
     out = deposit_report(tables(spark)).collect()
-    assert len(out) == 1 and out[0]["ROI"] == 100
+    assert len(out) == 1 and out[0]["ROI"] == 70
 
 
 def test_null_rate_gives_null_roi(spark):
@@ -129,13 +130,52 @@ def test_salting_and_plain_join_agree(spark, how):
     customers = [(7, "I", OLD), (7, "C", OLD), (8, "I", OLD)]
     t = tables(spark, deposits=deposits, customers=customers)
     rule = INTEGER_ACCOUNT if how == "inner" else EXACT_TEXT_ACCOUNT
-    # A zero broadcast bound forces shuffle joins, so the salted path runs.
-    shuffled = [(replace(spec, max_broadcast_rows=0), df) for spec, df in t.bound(rule)]
-    plain = star_join(t.deposits, shuffled, how=how)
-    salted = star_join(t.deposits, shuffled, how=how, salt_buckets={"customer": 5, "holder": 3, "status": 4})
+    plain = star_join(t.deposits, t.bound(rule), how=how)
+    salted = star_join(t.deposits, t.bound(rule), how=how, salt_buckets={"customer": 5, "holder": 3, "status": 4})
     assert rows(deposit_record(plain)) == rows(deposit_record(salted))
-    broadcast = star_join(t.deposits, t.bound(rule), how=how, salt_buckets={"customer": 5})
-    assert rows(deposit_record(plain)) == rows(deposit_record(broadcast))
+
+
+@pytest.fixture
+def shuffling(spark):
+    """A session that broadcasts nothing and calls small partitions skewed."""
+    changed = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    yield spark
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def executed_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("hot", [7, None])
+def test_hot_and_null_customers_are_split(shuffling, hot):
+    numbers = shuffling.range(40_000, numPartitions=8)
+    customer = F.when(F.col("id") % 4 > 0, F.lit(hot)).otherwise(F.col("id")).cast("long")
+    fact = numbers.select("id", customer.alias("cod_cust"))
+    customers = numbers.select(F.col("id").alias("cod_cust_id"))
+    spec = Lookup("customer", "cod_cust", "cod_cust_id", ("cod_cust_id",))
+    joined = star_join(fact, [(spec, customers)], how="left")
+    assert "skew=true" in executed_plan(joined)
+    assert joined.count() == 40_000
+
+
+def test_misses_are_counted_over_salted_keys(shuffling):
+    t = tables(shuffling, deposits=[deposit(cod_dep_no=i, cod_cust=7 if i % 3 else None) for i in range(60)])
+    misses = lookup_misses(t)
+    assert {row.lookup: row.unmatched_rows for row in misses.collect()}["customer"] == 20
+    assert re.search(r"hashpartitioning\(customer__key#\d+L?, customer__salt#\d+", executed_plan(misses))
 
 
 def test_key_readings(spark):
