@@ -16,8 +16,8 @@ Plan choices, all of which leave the result unchanged:
 * Lookups are projected to their key, carried columns and time before joining,
   which also keeps streaming state small.
 * Spark decides by size which lookups it broadcasts, in a stream anew for every
-  micro-batch. Lookups declared small are joined first, so that an inner join
-  filters rows before any shuffle.
+  micro-batch. Fixed lookups declared small are joined first, so that an inner
+  join filters rows before any shuffle.
 * Both sides of a shuffled join are left ungrouped, so Spark can split the
   partition of a hot key, or that of the NULL keys in a left join.
 * Where it can't (joins of streams, grouped lookups), lookups can be salted:
@@ -102,7 +102,7 @@ def star_join(
     if watermark is not None and not has_watermark(fact, time_column):
         result = result.withWatermark(time_column, watermark)
 
-    for spec, df in sorted(lookups, key=lambda lookup: not lookup[0].small):
+    for spec, df in sorted(lookups, key=lambda lookup: lookup[1].isStreaming or not lookup[0].small):
         side = _prepare_lookup(spec, df, timed, time_column, watermark)
         key, salt = f"{spec.name}__key", f"{spec.name}__salt"
         condition = F.col(spec.fact_key) == F.col(key)
