@@ -110,14 +110,15 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(suffix before it in ``order``, length of their common prefix) by text place.
 
-    Where both suffixes follow those of the place before, the common prefix is
-    one shorter than there; only the other places compare symbols.
+    Where both suffixes follow those of the place before, and these begin with the
+    same symbol, the common prefix is one shorter than there; only the other places
+    compare symbols.
     """
     previous = np.empty(len(text), dtype=np.int64)
     previous[order[1:]] = order[:-1]
     previous[order[0]] = -1
     follows = np.zeros(len(text), dtype=bool)
-    follows[1:] = (previous[1:] == previous[:-1] + 1) & (previous[:-1] >= 0)
+    follows[1:] = (previous[1:] == previous[:-1] + 1) & (previous[:-1] >= 0) & (text[:-1] == text[previous[:-1]])
     padded = np.concatenate([text.astype("<u2"), np.zeros(4, "<u2")])
     fours = np.ndarray(len(text) + 1, dtype="<u8", buffer=padded, strides=(2,))
     lengths = np.zeros(len(text), dtype=np.int64)

@@ -12,7 +12,7 @@ from ledgerflow.llm import near_copies as near
 from ledgerflow.llm.components import components
 from ledgerflow.llm.exact_copies import drop_exact_copies, mark_exact_copies
 from ledgerflow.llm.repeated_passages import PASSAGE_BYTES, remove_repeated_passages
-from ledgerflow.llm.suffix_arrays import repeated_starts, suffix_array
+from ledgerflow.llm.suffix_arrays import common_prefixes, repeated_starts, suffix_array
 
 
 def test_exact_copies_of_odd_rows(odd_documents):
@@ -83,6 +83,18 @@ def test_suffix_array_orders_all_suffixes():
         assert suffix_array(text, size).tolist() == sorted(range(size + 1), key=lambda i: text[i:].tolist())
 
 
+def test_common_prefixes_equal_brute_force():
+    """In the first text, a repeat follows two different symbols that are neighbours in the order."""
+    draw = random.Random(5)
+    texts = [[3, 4, 5, 1, 2, 4, 5, 1, 0], *([draw.randrange(1, 5) for _ in range(size)] + [0] for size in range(2, 60))]
+    for text in texts:
+        order = sorted(range(len(text)), key=lambda i: text[i:])
+        previous, shared = common_prefixes(np.array(text, dtype=np.uint16), np.array(order))
+        for before, place in zip(order[:-1], order[1:], strict=True):
+            equal = [a == b for a, b in zip(text[before:], text[place:], strict=False)]
+            assert previous[place] == before and shared[place] == equal.index(False)
+
+
 def test_repeated_starts_within_and_across_strings():
     assert [found.tolist() for found in repeated_starts([b"abcab", b"xbc", b""], 2)] == [[0, 1, 3], [1], []]
 
