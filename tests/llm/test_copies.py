@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import collections
 import random
+import uuid
 
 import numpy as np
 import pytest
 
 from ledgerflow.llm import near_copies as near
+from ledgerflow.llm import repeated_passages
 from ledgerflow.llm.components import components
 from ledgerflow.llm.exact_copies import drop_exact_copies, mark_exact_copies
-from ledgerflow.llm.repeated_passages import PASSAGE_BYTES, remove_repeated_passages
+from ledgerflow.llm.repeated_passages import PASSAGE_BYTES, _compare, remove_repeated_passages
 from ledgerflow.llm.suffix_arrays import common_prefixes, repeated_starts, suffix_array
 
 
@@ -114,6 +116,10 @@ def test_repeated_passages_equal_brute_force(documents):
         7: passage,
         8: other(100),
     }
+    _check_passages(documents, texts)
+
+
+def _check_passages(documents, texts):
     data = {doc: (text or "").encode() for doc, text in texts.items()}
     seen = collections.Counter(t[i : i + PASSAGE_BYTES] for t in data.values() for i in range(len(t) - PASSAGE_BYTES + 1))
     rows = {r.doc_id: r for r in remove_repeated_passages(documents([(d, t, None, None) for d, t in texts.items()])).collect()}
@@ -126,6 +132,25 @@ def test_repeated_passages_equal_brute_force(documents):
         assert rows[doc].n_removed == gone.sum()
 
 
+def test_segments_around_a_common_line_are_split(monkeypatch, tmp_path, documents):
+    """Nearly all passages share most of the line, yet no comparison holds all of them."""
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 20_000)
+
+    def compare(shard):
+        (tmp_path / uuid.uuid4().hex).write_text(str(sum(len(text.as_py()) for text in shard.column("bytes"))))
+        return _compare(shard)
+
+    monkeypatch.setattr(repeated_passages, "_compare", compare)
+    draw = random.Random(6)
+    other = lambda n: "".join(draw.choice("abcdefghij klm") for _ in range(n))
+    line = other(380)
+    texts = {doc: other(300) + line + other(300) for doc in range(150)}
+    texts |= {200: texts[0][100:800], 201: other(90) + texts[1][290:720], 202: "-" * 3000 + line, 203: "-" * 2500}
+    _check_passages(documents, texts)
+    sizes = [int(path.read_text()) for path in tmp_path.iterdir()]
+    assert max(sizes) < 60_000
+
+
 def test_empty_tables(no_documents):
     for job in (mark_exact_copies, near.near_copies, remove_repeated_passages):
         assert job(no_documents).count() == 0
