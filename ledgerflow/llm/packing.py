@@ -6,6 +6,9 @@ not a whole number of tokens: what a queue is still due (its deficit) carries
 over to the next sequence, so all queues run dry together. As a queue is served
 at a constant rate, the tokens it has given up to any sequence follow from the
 sequence's number alone, and every partition can pack its documents by itself.
+
+The smallest of very many sources share a queue. Their documents are ordered by
+their relative place in their source, so these sources run dry together as well.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import keep
+from ledgerflow.llm.tables import keep, running_starts
 from ledgerflow.llm.tokens import default_tokenizer, shared_tokenizer, tokenizer_json
 from ledgerflow.sources.tables import read_folder_table
 
@@ -30,6 +33,8 @@ END_ID = 1
 MAX_QUEUES = 64
 # Quanta are counted in 1/65536 of a token.
 FRACTION_BITS = 16
+# Tokens of the shared queue that are put in order at once.
+BUCKET_TOKENS = 1 << 20
 BATCH_ROWS = 512
 
 PIECE_SCHEMA = (
@@ -138,6 +143,26 @@ def _pieces(batch: pa.RecordBatch, queues: Queues) -> pa.RecordBatch:
     )
 
 
+def _mixed_starts(docs: DataFrame, tokens: int) -> DataFrame:
+    """Places in the shared queue, which holds ``tokens``: of_source, of_part, of_start, queue_start.
+
+    A document stands for a point within its share of its source. The point's
+    relative position in the document differs by source, or else the first
+    documents of all sources, and sources of one document, would come together.
+    """
+    within = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    placed = docs.select(
+        F.col("source").alias("of_source"),
+        F.col("part").alias("of_part"),
+        F.col("start").alias("of_start"),
+        "n_tokens",
+        "queue",
+        ((F.col("source_start") + within * F.col("n_tokens")) / F.col("source_tokens")).alias("place"),
+    ).withColumn("bucket", F.floor(F.col("place") * (tokens // BUCKET_TOKENS + 1)))
+    order = ["place", "of_source", "of_part", "of_start"]
+    return running_starts(placed, ["queue"], "bucket", order, {"queue_start": "n_tokens"}).select(*order[1:], "queue_start")
+
+
 def pack_documents(docs: DataFrame, definition: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces of all documents in sequences of at most ``sequence_tokens``.
 
@@ -159,9 +184,15 @@ def pack_documents(docs: DataFrame, definition: str, sequence_tokens: int = SEQU
         .withColumn("queue", F.coalesce("queue", F.lit(len(named))))
         .drop("queue_source")
     )
-    in_order = Window.partitionBy("queue").orderBy("source", "part")
+    in_source = Window.partitionBy("source")
     starts = keep(
-        queued.withColumn("part_start", F.sum("part_tokens").over(in_order) - F.col("part_tokens")), "queue-starts"
+        queued.withColumns(
+            {
+                "part_start": F.sum("part_tokens").over(in_source.orderBy("part")) - F.col("part_tokens"),
+                "source_tokens": F.sum("part_tokens").over(in_source),
+            }
+        ),
+        "queue-starts",
     )
     totals = {row.queue: row.tokens for row in starts.groupBy("queue").agg(F.sum("part_tokens").alias("tokens")).collect()}
     if not totals:
@@ -174,9 +205,24 @@ def pack_documents(docs: DataFrame, definition: str, sequence_tokens: int = SEQU
                 yield _pieces(whole.slice(first, BATCH_ROWS), queues)
 
     placed = tokens.join(
-        starts.select(F.col("source").alias("part_source"), F.col("part").alias("of_part"), "queue", "part_start"),
-        F.col("source").eqNullSafe(F.col("part_source")) & (F.col("part") == F.col("of_part")),
-    ).select("doc_id", "source", "queue", (F.col("part_start") + F.col("start")).alias("queue_start"), "n_tokens", "ids")
+        starts.select(
+            F.col("source").alias("part_source"), F.col("part").alias("in_part"), "queue", "part_start", "source_tokens"
+        ),
+        F.col("source").eqNullSafe(F.col("part_source")) & (F.col("part") == F.col("in_part")),
+    ).withColumn("source_start", F.col("part_start") + F.col("start"))
+    columns = ["doc_id", "source", "queue", "queue_start", "n_tokens", "ids"]
+    alone = placed.withColumn("queue_start", F.col("source_start")).select(*columns)
+    if len(named) in totals:
+        shared = placed.where(F.col("queue") == len(named))
+        same_document = (
+            F.col("source").eqNullSafe(F.col("of_source"))
+            & (F.col("part") == F.col("of_part"))
+            & (F.col("start") == F.col("of_start"))
+        )
+        mixed = shared.join(_mixed_starts(shared, totals[len(named)]), same_document).select(*columns)
+        placed = alone.where(F.col("queue") != len(named)).unionByName(mixed)
+    else:
+        placed = alone
     return placed.mapInArrow(pack, PIECE_SCHEMA)
 
 

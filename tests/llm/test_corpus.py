@@ -90,6 +90,27 @@ def test_packing_is_complete(odd_documents, no_documents):
     assert packing.pack_documents(no_documents, definition).count() == 0
 
 
+def test_small_sources_are_packed_evenly(monkeypatch, documents):
+    """Sources that share a queue have their share in both halves of the sequences."""
+    monkeypatch.setattr(packing, "MAX_QUEUES", 3)
+    monkeypatch.setattr(packing, "BUCKET_TOKENS", 1000)
+    sources = ["large"] * 300 + ["next"] * 200 + [f"small{i % 6}" for i in range(240)] + [f"single{i}" for i in range(60)]
+    docs = documents([(i, "one two three " * 10, None, source) for i, source in enumerate(sources)])
+    pieces = packing.pack_documents(docs, tokenizer_json(default_tokenizer()), 256).collect()
+    half = max(p.sequence_id for p in pieces) / 2
+    lengths, early = dict.fromkeys(range(len(sources)), 0), dict.fromkeys(sources, 0)
+    for p in pieces:
+        lengths[p.doc_id] += p.length
+        early[p.source] += p.length * (p.sequence_id < half)
+    assert all(lengths[p.doc_id] == p.doc_tokens for p in pieces) and min(lengths.values()) > 0
+    for source in ("large", "next", *(f"small{i}" for i in range(6))):
+        assert early[source] / (sources.count(source) * lengths[0]) == pytest.approx(0.5, abs=0.06)
+    assert sum(early[f"single{i}"] for i in range(60)) / (60 * lengths[0]) == pytest.approx(0.5, abs=0.2)
+    for sequence in {p.sequence_id for p in pieces}:
+        inside = sorted((p.offset, p.length) for p in pieces if p.sequence_id == sequence)
+        assert [o for o, _ in inside] == np.cumsum([0, *(n for _, n in inside)])[:-1].tolist()
+
+
 def test_token_totals_follow_changes(spark):
     store = work_folder(spark, "totals-test") + uuid.uuid4().hex
     schema = "source string, lang string, tokenizer string, old_tokens long, new_tokens long"
