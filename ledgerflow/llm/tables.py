@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.session import work_folder
 
+# Size of a filter of hashes: 2**26 bits, 8 MB, at any input size.
+FILTER_BITS = 1 << 26
+
 
 def keep(rows: DataFrame, job: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
@@ -67,3 +70,34 @@ def sample_by(rows: DataFrame, group: str, size: int, key: str = "doc_id") -> Da
     """
     order = Window.partitionBy(group).orderBy(F.xxhash64(key), key)
     return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size).drop("place")
+
+
+def hash_filter(rows: DataFrame, value: Column) -> DataFrame:
+    """A bitmap of the hashes of ``value`` in ``rows``, for :func:`where_in_filter`.
+
+    It has at most ``FILTER_BITS`` / 32768 rows of 4 KB, so it can be broadcast.
+    """
+    slot = F.pmod(F.xxhash64(value), F.lit(FILTER_BITS)) + 1
+    return (
+        rows.select(slot.alias("slot"))
+        .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    )
+
+
+def where_in_filter(rows: DataFrame, value: Column, bitmap: DataFrame, inside: bool = True) -> DataFrame:
+    """The rows whose ``value`` may be in the bitmap, or those where it can't be.
+
+    None that is in it is missed; a few others pass, and the more the fuller the
+    bitmap is. It keeps rows out of a shuffle that needs only those that match.
+    """
+    slot = F.pmod(F.xxhash64(value), F.lit(FILTER_BITS)) + 1
+    packed = rows.select(F.struct("*").alias("row"), slot.alias("slot"))
+    bit = F.bitmap_bit_position("slot")
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    return (
+        packed.join(F.broadcast(bitmap), F.bitmap_bucket_number("slot") == F.col("bucket"), "left")
+        .where(found if inside else ~found)
+        .select("row.*")
+    )
