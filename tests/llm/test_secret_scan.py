@@ -50,10 +50,11 @@ def test_owners_separate_examples_from_live_secrets(documents):
     assert [(s.kind, s.live) for s in rows[20]] == [(2, False)]
 
 
-def test_secrets_of_all_documents(spark, small, no_documents):
+def test_secrets_of_all_documents(spark, data_root, no_documents):
     assert find_secrets(no_documents).count() == 0
-    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
-    rows = run_secret_scan(spark, small).collect()
+    folder = f"{data_root}/sf0.01"
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    rows = run_secret_scan(spark, folder).collect()
     assert {r.doc_id for r in rows} == set(texts) and sum(r.n_assign for r in rows) > 0
     for r in rows:
         named = _named(texts[r.doc_id])
