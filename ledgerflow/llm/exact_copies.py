@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import keep
+from ledgerflow.llm.tables import keep, without_ids
 from ledgerflow.sources.tables import read_folder_table
 
 PREFIX_CHARS = 256
@@ -94,6 +94,10 @@ def run_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with one document of each group of exact copies."""
+    """``docs`` with one document of each group of exact copies.
+
+    NULL texts count as empty, so one of all empty texts stays. Rows that repeat
+    under the doc_id that stays all stay.
+    """
     dropped = keep(mark_exact_copies(docs).where("not kept").select("doc_id").distinct(), "dropped-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, dropped)

@@ -52,7 +52,8 @@ def later_copies(texts: DataFrame, hashes: DataFrame) -> DataFrame:
     """
     repeated = hashes.groupBy("text_hash").count().where("count > 1").select("text_hash")
     suspects = where_in_filter(texts, F.col("text_hash"), hash_filter(repeated, F.col("text_hash")))
-    earliest = suspects.groupBy("text_hash", "text").agg(F.min("doc_id").alias("first_id"))
+    # Read back from a table, this side leaves Spark free to split the other at a common text.
+    earliest = keep(suspects.groupBy("text_hash", "text").agg(F.min("doc_id").alias("first_id")), "earliest-copies")
     copy, first = suspects.alias("copy"), earliest.alias("first")
     same = (F.col("copy.text_hash") == F.col("first.text_hash")) & (F.col("copy.text") == F.col("first.text"))
     return copy.join(first, same & (F.col("first.first_id") < F.col("copy.doc_id")), "left_semi")

@@ -10,7 +10,7 @@ source that is to give more than it has starts over.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import keep, running_starts
@@ -18,9 +18,11 @@ from ledgerflow.sources.tables import read_folder_table
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
+# Of the order in which the documents of a source are used.
+SEED = 11
 BLOCK_WORDS = 128
-# Documents are shuffled into so many buckets, which are summed up separately.
-BUCKETS = 4096
+# Shuffled documents are summed up separately in buckets of about so many.
+BUCKET_DOCUMENTS = 1 << 16
 # Points i * STEP mod PERIOD, where STEP / PERIOD is the golden ratio's inverse.
 PERIOD = 1 << 31
 STEP = 1327217885
@@ -145,7 +147,12 @@ def source_schedule(spark: SparkSession, targets: DataFrame, block_words: int =
     )
 
 
-def mix_sources(sized: DataFrame, seed: int = 11, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
+def _shuffled_place(seed: int) -> Column:
+    """A document's place in the shuffled order of its source."""
+    return F.xxhash64("doc_id", F.lit(seed))
+
+
+def mix_sources(sized: DataFrame, seed: int = SEED, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """(documents, pieces) of a mix of documents given as doc_id, source, size.
 
     ``documents`` has every row with its source_no, source_size, target and
@@ -157,11 +164,13 @@ def mix_sources(sized: DataFrame, seed: int = 11, block_words: int = BLOCK_WORDS
     spark = sized.sparkSession
     sized = keep(sized.select("doc_id", "source", "size"), "mix-sizes")
     targets = keep(source_targets(sized), "mix-targets")
+    # The leading bits of the place, so that buckets are in the order of places.
+    bits = (sized.count() // BUCKET_DOCUMENTS).bit_length()
     shuffled = (
         sized.join(targets, sized.source.eqNullSafe(targets.source))
         .drop(targets.source)
-        .withColumn("shuffle", F.xxhash64("doc_id", F.lit(seed)))
-        .withColumn("bucket", F.pmod("shuffle", F.lit(BUCKETS)))
+        .withColumn("shuffle", _shuffled_place(seed))
+        .withColumn("bucket", F.shiftright("shuffle", 63 - bits))
     )
     documents = keep(
         running_starts(shuffled, ["source_no"], "bucket", ["shuffle", "doc_id", "size"], {"start": "size"}).drop(
@@ -213,22 +222,38 @@ def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return taken_words(with_words(docs)).select("doc_id", "size", "source_size", "target", "taken")
 
 
+def source_uses(sized: DataFrame) -> DataFrame:
+    """How often a mix uses the documents of each source: mix_source, most, last.
+
+    Documents up to the place ``last`` in the source's shuffled order are used
+    ``most`` times, those after it once less. A last partial use counts as a whole.
+    """
+    uses = F.ceil(F.col("taken") / F.col("size")).cast("int").alias("most")
+    return (
+        taken_words(sized)
+        .where("size > 0")
+        .groupBy(F.col("source").alias("mix_source"))
+        .agg(F.max(F.struct(uses, _shuffled_place(SEED).alias("last"))).alias("cut"))
+        .select("mix_source", "cut.*")
+    )
+
+
 def mix_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs``, each as often as the mix uses it, with a last partial use as a whole.
+    """``docs``, each as often as the mix uses it.
 
-    Rows that repeat under one doc_id share their uses.
+    Rows that repeat under one doc_id share their uses. A document without words,
+    a NULL text included, gives the mix nothing and is left out. The texts meet
+    one row per source and stay in place.
     """
-    uses = keep(
-        taken_words(with_words(docs))
-        .groupBy("doc_id")
-        .agg(F.ceil(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int").alias("uses"))
-        .where("uses > 0")
-        .withColumnRenamed("doc_id", "used_id"),
-        "mix-uses",
+    cuts = keep(source_uses(with_words(docs)), "mix-uses")
+    rows = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
+        F.col("source").alias("of_source"), _shuffled_place(SEED).alias("place"), F.struct("*").alias("row")
     )
-    rows = docs.select(F.col("doc_id").alias("row_id"), F.struct("*").alias("row"))
+    uses = F.col("most") - F.when(F.col("place") <= F.col("last"), 0).otherwise(1)
     return (
-        rows.join(uses, F.col("row_id").eqNullSafe(F.col("used_id")))
+        rows.join(cuts, F.col("of_source").eqNullSafe(F.col("mix_source")))
+        .withColumn("uses", uses)
+        .where("uses > 0")
         .select("row", F.explode(F.sequence(F.lit(1), "uses")))
         .select("row.*")
     )

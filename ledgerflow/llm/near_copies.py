@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components
-from ledgerflow.llm.tables import keep
+from ledgerflow.llm.tables import hash_filter, keep, where_in_filter, without_ids
 from ledgerflow.sources.tables import read_folder_table
 
 NGRAM_WORDS = 5
@@ -241,7 +241,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
         banded.groupBy("band").agg(F.min("first_id").alias("leader"), F.max("first_id").alias("last")).where("leader < last"),
         "shared-bands",
     )
-    candidates = components(banded.join(shared, "band").select(F.col("first_id").alias("a"), F.col("leader").alias("b")))
+    # Most bands occur once; a bitmap of the others keeps them out of the join.
+    often = where_in_filter(banded, F.col("band"), hash_filter(shared, F.col("band")))
+    candidates = components(often.join(shared, "band").select(F.col("first_id").alias("a"), F.col("leader").alias("b")))
     placed = candidates.unionByName(candidates.select(F.col("b").alias("a"), "b").distinct()).withColumnsRenamed(
         {"a": "doc_id", "b": "near"}
     )
@@ -265,8 +267,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
         .join(texts.select(F.col("first_id").alias("doc_id"), "copies"), "doc_id"),
         "candidates",
     )
+    suspects = where_in_filter(docs, F.col("doc_id"), hash_filter(members, F.col("doc_id")))
     compared = keep(
-        docs.join(members, "doc_id").groupBy("group").applyInArrow(_compare, "doc_id long, links long, root long"),
+        suspects.join(members, "doc_id").groupBy("group").applyInArrow(_compare, "doc_id long, links long, root long"),
         "compared",
     )
     classes = components(compared.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
@@ -296,6 +299,9 @@ def run_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with one document, the one with the smallest id, of each class."""
+    """``docs`` with one document, the one with the smallest id, of each class.
+
+    Documents without words, NULL texts included, and those without a doc_id stay.
+    """
     dropped = keep(near_copies(docs).where("doc_id != class_id").select("doc_id").distinct(), "dropped-near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, dropped)

@@ -101,3 +101,14 @@ def where_in_filter(rows: DataFrame, value: Column, bitmap: DataFrame, inside: b
         .where(found if inside else ~found)
         .select("row.*")
     )
+
+
+def without_ids(rows: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``rows`` but for those whose ``key`` is in ``dropped``, a written table of keys.
+
+    Only rows that a bitmap of the dropped keys can't clear take part in a join, so
+    most texts stay where they are. Rows with a NULL key stay.
+    """
+    bitmap = hash_filter(dropped, F.col(key))
+    suspects = where_in_filter(rows, F.col(key), bitmap)
+    return where_in_filter(rows, F.col(key), bitmap, inside=False).unionByName(suspects.join(dropped, key, "left_anti").select(rows.columns))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import os
 import uuid
 import zlib
@@ -73,6 +74,14 @@ def test_mix_of_odd_rows(spark, odd_documents, no_documents):
     assert mixing.mix_documents(spark, odd_documents.withColumn("uses", F.lit(0)), "").columns[-1] == "uses"
 
 
+def test_mixed_documents_repeat_as_the_mix_uses_them(spark, documents):
+    words = {"a": 30, "b": 900, "c": 40, None: 300}
+    docs = documents([(i * 4 + j, "w " * (n // 10 + i), None, s) for j, (s, n) in enumerate(words.items()) for i in range(10)])
+    expected = {r.doc_id: -(-r.taken // r.size) for r in mixing.taken_words(mixing.with_words(docs)).collect()}
+    found = collections.Counter(r.doc_id for r in mixing.mix_documents(spark, docs, "").collect())
+    assert {doc: found[doc] for doc in expected} == expected and len(set(expected.values())) > 2
+
+
 def test_packing_is_complete(odd_documents, no_documents):
     definition = tokenizer_json(default_tokenizer())
     pieces = packing.pack_documents(odd_documents.dropDuplicates(["doc_id"]), definition).collect()
