@@ -24,6 +24,7 @@ from ledgerflow.session import work_folder
 from ledgerflow.sources.tables import read_folder_table, table_path
 from ledgerflow.sources.topics import Topic, publish, read_records, subscribe
 from ledgerflow.streaming.batches import read_batches, write_batch_once
+from ledgerflow.streaming.offsets import mark_taken, new_records
 from ledgerflow.streaming.runs import CATCH_UP, EVERY_MINUTE, finish, run_until_caught_up
 
 TOPIC_RECORDS_TABLE = "topic_records"
@@ -160,28 +161,20 @@ def start_invoice_parse(
     """Stream valid invoices to one folder and malformed records to another.
 
     A redelivered record (same partition and offset) is written once, however
-    late its copy or the record itself arrives: each micro-batch drops what
-    earlier ones have written, of which only the offsets it covers are read.
-    Each micro-batch is written to both folders at most once, so a restart
-    never doubles rows.
+    late its copy or the record itself arrives: the ranges of offsets taken so far
+    are kept in a folder named after the checkpoint. Each micro-batch is
+    written to both folders at most once, so a restart never doubles rows.
     """
+    taken = f"{checkpoint.rstrip('/')}-taken"
     classified = parse_invoices(subscribe(spark, topic))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["partition", "offset"]).persist()
+        batch = batch.persist()
         try:
-            covered = batch.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
-            if covered.low is None:
-                return
-            session = batch.sparkSession
-            written = read_batches(session, invoices_folder, INVOICE_SCHEMA, before=batch_id).select("partition", "offset").unionByName(
-                read_batches(session, quarantine_folder, QUARANTINE_SCHEMA, before=batch_id).select("partition", "offset")
-            )
-            fresh = batch.join(
-                written.where(F.col("offset").between(covered.low, covered.high)), ["partition", "offset"], "left_anti"
-            )
+            fresh = new_records(batch, taken, batch_id)
             write_batch_once(invoice_columns(fresh), invoices_folder, batch_id)
             write_batch_once(quarantine_columns(fresh), quarantine_folder, batch_id)
+            mark_taken(batch, taken, batch_id)
         finally:
             batch.unpersist()
 

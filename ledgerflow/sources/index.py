@@ -9,9 +9,9 @@ folder with the same operations. Every writer has a part folder of its own:
 
 * streams append through Spark's file sink (exactly once per micro-batch,
   tracked by the sink log next to the files), batches as a whole once complete;
-* writes by id append each batch with its batch number, and readers keep one
-  document per id (the one from the latest batch), so replays and retries
-  converge on the same contents as an upsert would;
+* writes by id append each batch with the time of the write, and readers keep one
+  document per id (the one written last, whichever stream or checkpoint it came
+  from), so replays and retries converge on the same contents as an upsert would;
 * replacing the contents writes a new generation folder; readers see the newest
   complete generation, and nothing is deleted.
 
@@ -54,7 +54,7 @@ ENVIRONMENT_OPTIONS = {
     "WAN_ONLY": "es.nodes.wan.only",
 }
 
-BATCH_COLUMN = "__batch"
+VERSION_COLUMN = "__written"
 GENERATION_PREFIX = "generation="
 # Parts of a generation: what it began with, later batches, streams and writes by id.
 CONTENTS, BATCH_PREFIX, STREAM_PREFIX, BY_ID = "contents", "batch-", "stream-", "by-id"
@@ -154,6 +154,23 @@ def append_stream(
     return writer.format(index.format).options(**index.options).start(index.resource)
 
 
+def upsert_batch(df: DataFrame, index: SearchIndex, id_column: str) -> None:
+    """Write a bounded frame by document id: a document replaces any with its id."""
+    if index.is_offline:
+        written = df.withColumn(VERSION_COLUMN, F.unix_micros(F.current_timestamp()))
+        location = f"{current_location(df.sparkSession, index)}/{BY_ID}"
+        written.write.mode("append").options(**OFFLINE_WRITE_OPTIONS).json(location)
+        return
+    (
+        df.write.format(index.format)
+        .options(**index.options)
+        .option("es.mapping.id", id_column)
+        .option("es.write.operation", "upsert")
+        .mode("append")
+        .save(index.resource)
+    )
+
+
 def upsert_stream(
     df: DataFrame,
     index: SearchIndex,
@@ -162,31 +179,17 @@ def upsert_stream(
     query_name: str | None = None,
     trigger: Mapping[str, object] | None = None,
 ) -> StreamingQuery:
-    """Start writing a stream by document id: a document replaces any with its id."""
-    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    """Start writing a stream by document id; see :func:`upsert_batch`."""
+    writer = (
+        df.writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, _: upsert_batch(batch, index, id_column))
+    )
     if query_name:
         writer = writer.queryName(query_name)
     if trigger:
         writer = writer.trigger(**trigger)
-    if not index.is_offline:
-        return (
-            writer.format(index.format)
-            .options(**index.options)
-            .option("es.mapping.id", id_column)
-            .option("es.write.operation", "upsert")
-            .start(index.resource)
-        )
-    location = f"{current_location(df.sparkSession, index)}/{BY_ID}"
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-            .write.mode("append")
-            .options(**OFFLINE_WRITE_OPTIONS)
-            .json(location)
-        )
-
-    return writer.foreachBatch(write_batch).start()
+    return writer.start()
 
 
 def replace_contents(df: DataFrame, index: SearchIndex) -> None:
@@ -235,18 +238,18 @@ def read_documents(
     if schema is not None:
         target = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
         if id_column is not None:
-            target = target.add(BATCH_COLUMN, LongType())
+            target = target.add(VERSION_COLUMN, LongType())
         reader = reader.schema(target)
     # One read per part, as Spark consults a sink log only for a single path.
     df = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(reader.json, parts))
     if id_column is None:
         return df
-    value_columns = [c for c in df.columns if c != BATCH_COLUMN]
+    value_columns = [c for c in df.columns if c != VERSION_COLUMN]
     # Latest version of each id, as an aggregate: partial aggregation runs
     # before the shuffle, so an id with many versions never lands whole in
     # one task.
     latest = df.groupBy(id_column).agg(
-        F.max_by(F.struct(*[c for c in value_columns if c != id_column]), F.col(BATCH_COLUMN)).alias("doc")
+        F.max_by(F.struct(*[c for c in value_columns if c != id_column]), F.col(VERSION_COLUMN)).alias("doc")
     )
     return latest.select(*[F.col(id_column) if c == id_column else F.col(f"doc.{c}") for c in value_columns])
 

@@ -37,3 +37,15 @@ def all_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
         status = files.next()
         found.append((status.getPath().toString(), status.getLen()))
     return found
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files directly under ``source`` into the folder ``target``."""
+    folder, fs = _file_system(spark, target)
+    fs.mkdirs(folder)
+    for name in children(spark, source):
+        # Names that begin like this hold no rows.
+        if not name.startswith(("_", ".")):
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{source}/{name}")
+            if not fs.rename(path, folder):
+                raise OSError(f"could not move {path.toString()} to {target}")

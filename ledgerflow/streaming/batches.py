@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerflow.sources.paths import children, exists
+from ledgerflow.sources.paths import children, exists, move_files
 
 BATCH_PREFIX = "batch_id="
 
@@ -34,14 +34,30 @@ def write_batch_once(batch: DataFrame, folder: str, batch_id: int, fmt: str = "p
     return True
 
 
-def read_batches(
-    spark: SparkSession, folder: str, schema: StructType | str, fmt: str = "parquet", before: int | None = None
+def read_batch(
+    spark: SparkSession, folder: str, batch_id: int, schema: StructType | str, fmt: str = "parquet"
 ) -> DataFrame:
-    """All rows written by :func:`write_batch_once` into ``folder``, or those of batches ``before`` one."""
+    """The rows of one batch written by :func:`write_batch_once`; none if it wasn't."""
+    attempt = _complete_attempt(spark, f"{folder.rstrip('/')}/{BATCH_PREFIX}{batch_id}")
+    return spark.read.format(fmt).schema(schema).load(attempt) if attempt else spark.createDataFrame([], schema)
+
+
+def append_batch_once(batch: DataFrame, table: str, staging: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Append ``batch`` to a table of files that other jobs read and append to as well.
+
+    The files are written to the folder ``staging`` first and then moved into the
+    table. A batch that comes again after a failure only moves the files that are
+    still there, so each row reaches the table once.
+    """
+    write_batch_once(batch, staging, batch_id, fmt)
+    spark = batch.sparkSession
+    move_files(spark, _complete_attempt(spark, f"{staging.rstrip('/')}/{BATCH_PREFIX}{batch_id}"), table)
+
+
+def read_batches(spark: SparkSession, folder: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
+    """All rows written by :func:`write_batch_once` into ``folder``."""
     folder = folder.rstrip("/")
     batches = [name for name in children(spark, folder) if name.startswith(BATCH_PREFIX)]
-    if before is not None:
-        batches = [name for name in batches if int(name.removeprefix(BATCH_PREFIX)) < before]
     complete = [path for name in batches if (path := _complete_attempt(spark, f"{folder}/{name}"))]
     if not complete:
         return spark.createDataFrame([], schema)
