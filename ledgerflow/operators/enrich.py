@@ -24,6 +24,7 @@ Plan choices, all of which leave the result unchanged:
   fact rows get a deterministic bucket and the lookup rows are replicated into
   every bucket, so one hot key (a pooled account) is split over many tasks.
   This is exact: every fact row still meets every lookup row of its key once.
+  Where the hot keys are known (:func:`frequent_keys`), only theirs are.
 """
 
 from __future__ import annotations
@@ -31,12 +32,17 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import null_spreading_salt, row_salt
 
 NULL_KEY_BUCKETS = 64
+# A key is hot if it is on more than this share of the fact rows.
+HOT_SHARE = 0.01
+
+# Hot keys by lookup, as text; None stands for every key.
+HotKeys = Mapping[str, Sequence[str] | None]
 
 
 @dataclass(frozen=True)
@@ -72,6 +78,27 @@ def interval(value: str) -> Column:
     return F.expr(f"INTERVAL {value}")
 
 
+def frequent_keys(fact: DataFrame, lookups: Sequence[Lookup], share: float = HOT_SHARE) -> DataFrame:
+    """``lookup`` and ``key`` (as text) of the keys on more than ``share`` of the fact rows.
+
+    There are at most 1 / ``share`` for each lookup.
+    """
+    uses = F.array(*(F.struct(F.lit(s.name).alias("lookup"), F.col(s.fact_key).cast("string").alias("key")) for s in lookups))
+    counted = fact.select(F.explode(uses).alias("use")).select("use.*").groupBy("lookup", "key").count()
+    total = F.sum("count").over(Window.partitionBy("lookup"))
+    return counted.withColumn("total", total).where(F.col("key").isNotNull() & (F.col("count") > share * F.col("total"))).select("lookup", "key")
+
+
+def _is_hot(key: Column, lookup: str, hot_keys: HotKeys | None) -> Column:
+    hot = (hot_keys or {}).get(lookup)
+    return F.lit(True) if hot is None else F.coalesce(key.cast("string").isin(list(hot)), F.lit(False))
+
+
+def _every_salt(key: Column, lookup: str, buckets: int, hot_keys: HotKeys | None) -> Column:
+    """The buckets that a lookup row is copied into."""
+    return F.when(_is_hot(key, lookup, hot_keys), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+
+
 def star_join(
     fact: DataFrame,
     lookups: Sequence[tuple[Lookup, DataFrame]],
@@ -81,6 +108,7 @@ def star_join(
     time_column: str = "time",
     watermark: str | None = None,
     salt_buckets: Mapping[str, int] | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``fact`` to every lookup; returns fact columns plus carried columns.
 
@@ -89,7 +117,7 @@ def star_join(
     fact.time - min_age``. ``watermark`` sets an event-time watermark with that
     delay on every input's time column, which streaming joins with age bounds
     need. ``salt_buckets`` maps lookup names to a number of buckets for
-    splitting hot keys.
+    splitting the ``hot_keys``, or all keys without these.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -108,8 +136,9 @@ def star_join(
         condition = F.col(spec.fact_key) == F.col(key)
         buckets = salt_buckets.get(spec.name, 1)
         if buckets > 1:
-            result = result.withColumn(f"{salt}_f", row_salt(F.col("__spread"), buckets))
-            side = side.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+            hot = _is_hot(F.col(spec.fact_key), spec.name, hot_keys)
+            result = result.withColumn(f"{salt}_f", F.when(hot, row_salt(F.col("__spread"), buckets)).otherwise(F.lit(0)))
+            side = side.withColumn(salt, F.explode(_every_salt(F.col(key), spec.name, buckets, hot_keys)))
             condition = condition & (F.col(f"{salt}_f") == F.col(salt))
         if timed:
             lookup_time = F.col(f"{spec.name}__time")
@@ -150,6 +179,8 @@ def streaming_left_star_join(
     time_column: str = "time",
     salt_buckets: Mapping[str, int] | None = None,
     wait: str | None = None,
+    hot_keys: HotKeys | None = None,
+    heartbeats: DataFrame | None = None,
 ) -> DataFrame:
     """Left star join of streams, emitting every fact row exactly once when final.
 
@@ -159,6 +190,10 @@ def streaming_left_star_join(
     instead, it is the rows' own ``time``, and rows that arrive further behind
     the newest ones than this delay are dropped.
 
+    The clock of arrivals stands still while any input is quiet. ``heartbeats``, a
+    stream of any rows, moves it on for all of them: a heartbeat counts as an arrival
+    at every input, matches nothing and is no fact row.
+
     Chaining stream-stream outer joins loses rows: a fact row released with
     NULLs by one join at watermark eviction reaches the next join already
     behind that join's eviction point, and is dropped there if it has no
@@ -186,7 +221,15 @@ def streaming_left_star_join(
     """
     salt_buckets = dict(salt_buckets or {})
     if wait is not None:
-        fact = fact.withColumn("__arrived", F.current_timestamp()).withWatermark("__arrived", "0 seconds")
+        arrived = fact.withColumn("__arrived", F.current_timestamp())
+        if heartbeats is not None:
+            beats = heartbeats.select(F.current_timestamp().alias("__arrived"), F.lit(True).alias("__beat"))
+            arrived = arrived.unionByName(beats, allowMissingColumns=True)
+        fact = arrived.withWatermark("__arrived", "0 seconds")
+        if heartbeats is not None:
+            # Spark would move a plain filter below the watermark, where heartbeats are gone
+            # before they count. One that depends on the partition, of which none is negative, stays.
+            fact = fact.where(F.col("__beat").isNull() | (F.spark_partition_id() < 0)).drop("__beat")
     elif not has_watermark(fact, time_column):
         fact = fact.withWatermark(time_column, watermark)
     fact_columns = fact.columns
@@ -208,6 +251,12 @@ def streaming_left_star_join(
             F.col(time_column).alias("__lookup_time"),
         )
         if wait is not None:
+            if heartbeats is not None:
+                # NULL in any column of the join's condition would be filtered before it counts.
+                beat = heartbeats.select(
+                    F.lit("heartbeat").alias("__lookup"), F.lit("").alias("__key"), F.current_timestamp().alias("__lookup_time")
+                )
+                side = side.unionByName(beat, allowMissingColumns=True)
             side = side.withColumn("__lookup_arrived", F.current_timestamp())
             side = side.withWatermark("__lookup_arrived", "0 seconds")
         else:
@@ -216,7 +265,7 @@ def streaming_left_star_join(
         # anyway, so heartbeat rows need a key that matches nothing.
         side = side.where(F.col("__key").isNotNull())
         buckets = salt_buckets.get(spec.name, 1)
-        salt = F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))) if buckets > 1 else F.lit(0)
+        salt = F.explode(_every_salt(F.col("__key"), spec.name, buckets, hot_keys)) if buckets > 1 else F.lit(0)
         sides.append(side.withColumn("__salt", salt))
     lookup_rows = sides[0]
     for side in sides[1:]:
@@ -233,10 +282,9 @@ def streaming_left_star_join(
     for spec, _ in lookups:
         buckets = salt_buckets.get(spec.name, 1)
         key = F.col(spec.fact_key)
+        salt = null_spreading_salt(key, spread, NULL_KEY_BUCKETS)
         if buckets > 1:
-            salt = row_salt(spread, buckets)
-        else:
-            salt = null_spreading_salt(key, spread, NULL_KEY_BUCKETS)
+            salt = F.when(_is_hot(key, spec.name, hot_keys), row_salt(spread, buckets)).otherwise(salt)
         probes.append(
             F.struct(
                 F.lit(spec.name).alias("lookup"),

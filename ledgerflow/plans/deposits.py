@@ -137,10 +137,14 @@ def deposit_record(joined: DataFrame, extra: tuple[Column, ...] = ()) -> DataFra
 
 @dataclass
 class DepositTables:
-    """The seven inputs of the deposit record, as batch or streaming frames."""
+    """The seven inputs of the deposit record, as batch or streaming frames.
+
+    ``so_far`` are the deposits that a stream begins with, as a batch frame.
+    """
 
     deposits: DataFrame
     lookups: dict[str, DataFrame]
+    so_far: DataFrame | None = None
 
     def bound(self, account_rule: str = INTEGER_ACCOUNT) -> list[tuple[Lookup, DataFrame]]:
         """Lookups paired with their frames, in record order."""
@@ -178,4 +182,5 @@ def stream_deposit_tables(
             spark, folder, FACT_TABLE, max_files_per_trigger, TABLE_SCHEMAS[FACT_TABLE]
         ),
         lookups=lookups,
+        so_far=read_folder_table(spark, folder, FACT_TABLE, TABLE_SCHEMAS[FACT_TABLE]),
     )

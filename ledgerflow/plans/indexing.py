@@ -20,13 +20,15 @@ resumes after a stop without losing or repeating rows. The variants:
   a content-derived id so replays upsert instead of duplicating.
 * :func:`start_table_mirror` - every row of a table as one document.
 
-Stream-stream joins cannot broadcast and AQE does not re-plan them, so there
-every lookup is salted by default: deposits are spread over buckets and
-the lookup rows are replicated into each bucket. This splits the keys one
-pooled account makes hot (customer and holder) and the few keys of the small
-lookups (a dozen statuses, one on most deposits). Lookups read as fixed
-tables are joined as Spark plans it in each micro-batch. Results are
-unchanged.
+Stream-stream joins cannot broadcast and AQE does not re-plan them, so there hot
+keys are salted: their deposits are spread over buckets and their lookup rows are
+replicated into each bucket. This splits the keys one pooled account makes hot
+(customer and holder) and the common keys of the small lookups (one status is on
+most deposits). Which keys are hot is found in the deposits that a query begins
+with and kept beside its checkpoint, as its state depends on it; all other keys
+have one copy in state. A query that begins without deposits salts every key.
+Lookups read as fixed tables are joined as Spark plans it in each micro-batch.
+Results are unchanged.
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.ids import content_id
-from ledgerflow.operators.enrich import star_join, streaming_left_star_join
+from ledgerflow.operators.enrich import HotKeys, frequent_keys, star_join, streaming_left_star_join
 from ledgerflow.plans.deposits import (
     DEPOSIT_SCHEMA,
     EXACT_TEXT_ACCOUNT,
@@ -46,6 +48,7 @@ from ledgerflow.plans.deposits import (
     INTEGER_ACCOUNT,
     RECORD_COLUMNS,
     DepositTables,
+    deposit_lookups,
     deposit_record,
     stream_deposit_tables,
 )
@@ -58,6 +61,7 @@ from ledgerflow.sources.index import (
     upsert_stream,
 )
 from ledgerflow.sources.tables import read_folder_table_stream
+from ledgerflow.streaming.batches import read_batch, write_batch_once
 from ledgerflow.streaming.runs import CATCH_UP, finish
 
 # Salt buckets per lookup for streaming joins. Customer and holder keys can be
@@ -73,6 +77,8 @@ HOT_KEY_BUCKETS: Mapping[str, int] = {
     "status": 32,
 }
 
+HOT_KEYS_SCHEMA = "lookup string, key string"
+
 DEFAULT_MIN_AGE = "10 minutes"
 # How long a deposit waits for lookup rows that arrive after it.
 DEFAULT_LATENESS = "1 day"
@@ -90,12 +96,32 @@ STAMPED_RECORD_SCHEMA = RECORD_SCHEMA + ", time timestamp"
 ID_RECORD_SCHEMA = "doc_id string, " + RECORD_SCHEMA
 
 
+def hot_keys(tables: DepositTables, checkpoint: str) -> HotKeys | None:
+    """The hot keys that the query with this checkpoint began with, by lookup."""
+    if tables.so_far is None:
+        return None
+    spark, folder = tables.so_far.sparkSession, f"{checkpoint.rstrip('/')}-hot-keys"
+    names = [spec.name for spec in deposit_lookups()]
+    if not read_batch(spark, folder, 0, HOT_KEYS_SCHEMA).head(1):
+        found = frequent_keys(tables.so_far, deposit_lookups())
+        # A row without a key shows that the search was made, or that all keys count as hot.
+        mark = "any" if tables.so_far.head(1) else "every"
+        marked = found.unionByName(spark.createDataFrame([(mark, None)], HOT_KEYS_SCHEMA))
+        write_batch_once(marked.coalesce(1), folder, 0)
+    found = read_batch(spark, folder, 0, HOT_KEYS_SCHEMA).collect()
+    if any(row.lookup == "every" for row in found):
+        return None
+    return {name: [row.key for row in found if row.lookup == name] for name in names}
+
+
 def inner_enriched_stream(
-    tables: DepositTables, salt_buckets: Mapping[str, int] | None = HOT_KEY_BUCKETS
+    tables: DepositTables,
+    salt_buckets: Mapping[str, int] | None = HOT_KEY_BUCKETS,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Deposits inner-joined to all six lookups, as the 17-column record."""
     joined = star_join(
-        tables.deposits, tables.bound(INTEGER_ACCOUNT), how="inner", salt_buckets=salt_buckets
+        tables.deposits, tables.bound(INTEGER_ACCOUNT), how="inner", salt_buckets=salt_buckets, hot_keys=hot
     )
     return deposit_record(joined)
 
@@ -107,6 +133,8 @@ def min_age_enriched_stream(
     watermark: str | None = None,
     max_age: str | None = None,
     salt_buckets: Mapping[str, int] | None = HOT_KEY_BUCKETS,
+    hot: HotKeys | None = None,
+    heartbeats: DataFrame | None = None,
 ) -> DataFrame:
     """Every deposit left-joined to lookup rows at least ``min_age`` older.
 
@@ -123,6 +151,8 @@ def min_age_enriched_stream(
             watermark=watermark,
             salt_buckets=salt_buckets,
             wait=wait,
+            hot_keys=hot,
+            heartbeats=heartbeats,
         )
     else:
         joined = star_join(
@@ -146,7 +176,8 @@ def start_inner_index(
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Index every fully matched deposit as the 17-column record."""
-    return append_stream(inner_enriched_stream(tables), index, checkpoint, query_name, trigger)
+    records = inner_enriched_stream(tables, hot=hot_keys(tables, checkpoint))
+    return append_stream(records, index, checkpoint, query_name, trigger)
 
 
 def start_min_age_index(
@@ -157,9 +188,15 @@ def start_min_age_index(
     lateness: str = DEFAULT_LATENESS,
     trigger: Mapping[str, object] | None = CATCH_UP,
     query_name: str | None = None,
+    heartbeats: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Index every deposit, enriched by lookup rows at least ``min_age`` older."""
-    records = min_age_enriched_stream(tables, min_age=min_age, wait=lateness)
+    """Index every deposit, enriched by lookup rows at least ``min_age`` older.
+
+    With ``heartbeats``, a stream of any rows, deposits are indexed while lookups
+    are quiet: each heartbeat releases those that have waited for ``lateness``.
+    """
+    hot = hot_keys(tables, checkpoint)
+    records = min_age_enriched_stream(tables, min_age=min_age, wait=lateness, hot=hot, heartbeats=heartbeats)
     return append_stream(records, index, checkpoint, query_name, trigger)
 
 
@@ -177,7 +214,8 @@ def start_late_dropping_index(
     A row is late if its ``time`` is ``watermark`` or more behind the newest
     one of the stream that lags most.
     """
-    records = min_age_enriched_stream(tables, min_age=min_age, wait=None, watermark=watermark)
+    hot = hot_keys(tables, checkpoint)
+    records = min_age_enriched_stream(tables, min_age=min_age, wait=None, watermark=watermark, hot=hot)
     return append_stream(records, index, checkpoint, query_name, trigger)
 
 

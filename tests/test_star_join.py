@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import account_number, account_number_exact_text
-from ledgerflow.operators.enrich import Lookup, star_join
+from ledgerflow.operators.enrich import Lookup, frequent_keys, star_join
 from ledgerflow.plans.deposits import EXACT_TEXT_ACCOUNT, INTEGER_ACCOUNT, DepositTables, deposit_record
 from ledgerflow.plans.reports import deposit_report, deposit_report_min_age, lookup_misses
 
@@ -133,6 +133,16 @@ def test_salting_and_plain_join_agree(spark, how):
     plain = star_join(t.deposits, t.bound(rule), how=how)
     salted = star_join(t.deposits, t.bound(rule), how=how, salt_buckets={"customer": 5, "holder": 3, "status": 4})
     assert rows(deposit_record(plain)) == rows(deposit_record(salted))
+    hot = {"customer": ["7"], "holder": [], "status": None}
+    partly = star_join(t.deposits, t.bound(rule), how=how, salt_buckets={"customer": 5, "holder": 3, "status": 4}, hot_keys=hot)
+    assert rows(deposit_record(plain)) == rows(deposit_record(partly))
+
+
+def test_frequent_keys_are_found(spark):
+    fact = spark.range(1000).selectExpr("if(id % 5 = 0, 7, id) as cod_cust", "if(id < 500, null, if(id < 995, 'A', 'B')) as stat")
+    specs = [Lookup("customer", "cod_cust", "id"), Lookup("status", "stat", "id")]
+    assert sorted(map(tuple, frequent_keys(fact, specs).collect())) == [("customer", "7"), ("status", "A")]
+    assert frequent_keys(fact.where("cod_cust < 0"), specs).count() == 0
 
 
 @pytest.fixture

@@ -321,3 +321,33 @@ def test_batch_append_after_a_stream_is_read_back(spark):
     finish(append_stream(stream, index, os.path.join(work, "checkpoint"), trigger={"availableNow": True}))
     append_batch(spark.range(10, 15), index)
     assert sorted(row.id for row in read_documents(spark, index, "id long").collect()) == list(range(15))
+
+
+def test_heartbeats_release_deposits_while_lookups_are_quiet(spark, small):
+    """Every deposit is indexed before the next ones arrive; those of the second append are older."""
+    work = _scratch()
+    tables = os.path.join(work, "tables")
+    for name in ALL_TABLES[1:]:
+        read_folder_table(spark, small, name).write.parquet(table_path(tables, name))
+    deposits = read_folder_table(spark, small, "td_dep_mast")
+    index, checkpoint = SearchIndex.offline(os.path.join(work, "index")), os.path.join(work, "checkpoint")
+    late = F.col("time") < dt.datetime(2024, 3, 20)
+    spark.range(0).write.parquet(os.path.join(work, "heartbeats"))
+    deposits.where(~late).write.parquet(table_path(tables, "td_dep_mast"))
+    query = indexing.start_min_age_index(
+        stream_deposit_tables(spark, tables), index, checkpoint, lateness="0 seconds", trigger=None,
+        heartbeats=read_table_stream(spark, os.path.join(work, "heartbeats")),
+    )
+    try:
+        for part in (None, deposits.where(late)):
+            if part is not None:
+                part.write.mode("append").parquet(table_path(tables, "td_dep_mast"))
+            query.processAllAvailable()
+            spark.range(1).write.mode("append").parquet(os.path.join(work, "heartbeats"))
+            query.processAllAvailable()
+            so_far = load_deposit_tables(spark, tables)
+            expected = bag(tuple(r) for r in reports.deposit_report_min_age(so_far).collect())
+            got = read_documents(spark, index, indexing.RECORD_SCHEMA)
+            assert bag(tuple(r) for r in got.collect()) == expected
+    finally:
+        query.stop()
