@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.keys import account_number_exact_text
-from ledgerflow.plans.deposits import DepositTables, load_deposit_tables, roi, stream_deposit_tables
+from ledgerflow.operators.versions import newest, sql_newest
+from ledgerflow.plans.deposits import DEPOSIT_VALUE_COLUMNS, DepositTables, load_deposit_tables, roi, stream_deposit_tables
 from ledgerflow.session import work_folder
 from ledgerflow.sources.index import SearchIndex, read_documents, upsert_batch
 from ledgerflow.streaming.runs import CATCH_UP, finish
@@ -45,17 +46,6 @@ NEWEST_LOOKUPS = {
 HOLDER = "holder"
 
 
-def newest(rows: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
-    """The newest row of each key, as the named keys and ``row``.
-
-    Rows with a NULL key are left out. Each task reduces its rows before they are
-    shuffled, so a key with many versions is no burden.
-    """
-    others = [name for name in rows.columns if name != "time"]
-    keyed = rows.select(*(key.alias(name) for name, key in keys.items()), F.struct("time", *others).alias("row"))
-    return keyed.dropna(subset=list(keys)).groupBy(*keys).agg(F.max("row").alias("row"))
-
-
 def _own_id() -> Column:
     return F.concat_ws(":", *DEPOSIT_ID)
 
@@ -143,30 +133,19 @@ def run_current_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # One document per deposit (DuckDB dialect, tables registered as views under their names).
-# A list compares like a row if each value is preceded by whether it is there.
-
-
-def _sql_newest(table: str, key: str, columns: tuple[str, ...]) -> str:
-    parts = ", ".join(f"({c} IS NOT NULL)::INT, {c}" for c in ("time", *columns))
-    order = ", ".join(f"{part} DESC" for part in parts.split(", "))
-    return f"(SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1)"
-
-
 CURRENT_INDEX_SQL = f"""
-WITH deposits AS {_sql_newest("td_dep_mast", "cod_acct_no, cod_dep_no", (
-    "cod_acct_no", "bal_principal", "rat_dep_int", "rat_prod_var", "rat_dep_int_var", "cod_dep_no", "dat_dep_date", "dat_maturity",
-    "bal_principal_ytd", "CTR_DEP_TERM", "cod_cust", "cod_prod", "cod_ccy", "cod_cc_brn", "cod_dep_stat"))},
+WITH deposits AS {sql_newest("td_dep_mast", "cod_acct_no, cod_dep_no", DEPOSIT_VALUE_COLUMNS)},
 links AS (SELECT *, trim(cod_acct_no, ' ') AS account FROM ch_acct_cust_xref),
 holders AS (
   SELECT account, list(struct_pack(cod_cust_id := cod_cust_id, cod_acct_cust_rel := cod_acct_cust_rel) ORDER BY cod_cust_id) AS holders
-  FROM {_sql_newest("links", "account, cod_cust_id", ("cod_acct_no", "cod_cust_id", "cod_acct_cust_rel"))} GROUP BY account)
+  FROM {sql_newest("links", "account, cod_cust_id", ("cod_acct_no", "cod_cust_id", "cod_acct_cust_rel"))} GROUP BY account)
 SELECT a.cod_acct_no, a.bal_principal, a.rat_dep_int + a.rat_prod_var + a.rat_dep_int_var AS ROI, a.cod_dep_no, a.dat_dep_date,
   a.dat_maturity, a.bal_principal_ytd, a.CTR_DEP_TERM, b.cod_cust_id, d.cod_prod_desc, d.cod_prod, d.prod_type_desc,
   e.nam_ccy_short, e.nam_currency, f.nam_branch, f.cod_cc_brn, coalesce(h.holders, []) AS holders
 FROM deposits a
 LEFT JOIN (SELECT DISTINCT cod_cust_id FROM ci_custmast) b ON a.cod_cust = b.cod_cust_id
-LEFT JOIN {_sql_newest("prod_prodtype_xref", "cod_prod", ("cod_prod", "cod_prod_desc", "prod_type_desc"))} d ON a.cod_prod = d.cod_prod
-LEFT JOIN {_sql_newest("ccy_code", "nam_ccy_short", ("nam_ccy_short", "nam_currency"))} e ON a.cod_ccy = e.nam_ccy_short
-LEFT JOIN {_sql_newest("cc_brn_mast", "cod_cc_brn", ("cod_cc_brn", "nam_branch", "nam_region"))} f ON a.cod_cc_brn = f.cod_cc_brn
+LEFT JOIN {sql_newest("prod_prodtype_xref", "cod_prod", ("cod_prod", "cod_prod_desc", "prod_type_desc"))} d ON a.cod_prod = d.cod_prod
+LEFT JOIN {sql_newest("ccy_code", "nam_ccy_short", ("nam_ccy_short", "nam_currency"))} e ON a.cod_ccy = e.nam_ccy_short
+LEFT JOIN {sql_newest("cc_brn_mast", "cod_cc_brn", ("cod_cc_brn", "nam_branch", "nam_region"))} f ON a.cod_cc_brn = f.cod_cc_brn
 LEFT JOIN holders h ON a.cod_acct_no::VARCHAR = h.account
 """

@@ -98,17 +98,16 @@ def start_deposit_load(
     work = checkpoint.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        fresh = parse_deposit_messages(new_records(batch, f"{work}-taken", batch_id)).persist()
         try:
-            fresh = parse_deposit_messages(new_records(batch, f"{work}-taken", batch_id))
             append_batch_once(fresh.where("reason is null").select("deposit.*"), table, f"{work}-rows", batch_id)
             malformed = fresh.where("reason is not null").select(
                 "partition", "offset", utf8_text(F.col("key")).alias("key"), utf8_text(F.col("value")).alias("value"), "reason"
             )
             write_batch_once(malformed, quarantine_folder, batch_id)
-            mark_taken(batch, f"{work}-taken", batch_id)
+            mark_taken(fresh, f"{work}-taken", batch_id)
         finally:
-            batch.unpersist()
+            fresh.unpersist()
 
     writer = (
         subscribe(spark, topic, max_files_per_trigger)

@@ -178,10 +178,11 @@ def upsert_stream(
     id_column: str,
     query_name: str | None = None,
     trigger: Mapping[str, object] | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start writing a stream by document id; see :func:`upsert_batch`."""
     writer = (
-        df.writeStream.outputMode("append")
+        df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, _: upsert_batch(batch, index, id_column))
     )
