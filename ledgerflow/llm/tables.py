@@ -11,6 +11,8 @@ from ledgerflow.session import work_folder
 
 # Size of a filter of hashes: 2**26 bits, 8 MB, at any input size.
 FILTER_BITS = 1 << 26
+# Into how many buckets of keys a group is dealt before it is sampled.
+SAMPLE_BUCKETS = 64
 
 
 def keep(rows: DataFrame, job: str) -> DataFrame:
@@ -65,11 +67,16 @@ def running_starts(
 def sample_by(rows: DataFrame, group: str, size: int, key: str = "doc_id") -> DataFrame:
     """At most ``size`` rows of each ``group``: those with the smallest key hashes.
 
-    The choice depends on the keys alone, so reruns agree. Spark applies the
-    limit before it shuffles.
+    The choice depends on the keys alone, so reruns agree. Each group is first cut
+    to ``size`` rows in each of ``SAMPLE_BUCKETS`` buckets of keys, so the task that
+    ranks what is left reads a bounded number of rows at any input size.
     """
-    order = Window.partitionBy(group).orderBy(F.xxhash64(key), key)
-    return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size).drop("place")
+    order = [F.xxhash64(key), F.col(key)]
+    bucket = F.pmod(F.hash(key), F.lit(SAMPLE_BUCKETS))
+    for parts in ([F.col(group), bucket], [F.col(group)]):
+        place = F.row_number().over(Window.partitionBy(*parts).orderBy(*order))
+        rows = rows.withColumn("__place", place).where(F.col("__place") <= size).drop("__place")
+    return rows
 
 
 def hash_filter(rows: DataFrame, value: Column) -> DataFrame:
