@@ -22,7 +22,7 @@ NGRAM_SIZES = (5,)
 SLOT_BITS = 20
 MIN_SCORE = 0.3
 # Texts of at most this many characters are scored together.
-BATCH_CHARS = 1 << 19
+BATCH_CHARS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -81,20 +81,22 @@ def fit(texts: list[str], toxic: np.ndarray, min_docs: int = 3, min_ratio: float
     if len(toxic) == 0 or toxic.min() == toxic.max():
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), 20.0 * float(toxic.mean() - 0.5) if len(toxic) else -20.0)
     counts = np.zeros((2, 1 << SLOT_BITS))
-    seen, first = [], 0
+    # Slots by document, and how many each document has: half the size of pairs.
+    seen, held, first = [], [], 0
     for batch in _batches(texts):
         docs, slots = _presence(batch)
         for label in (0, 1):
             counts[label] += np.bincount(slots[toxic[docs + first] == label], minlength=1 << SLOT_BITS)
-        seen.append(((docs + first).astype(np.int32), slots.astype(np.int32)))
+        seen.append(slots.astype(np.int32))
+        held.append(np.bincount(docs, minlength=len(batch)))
         first += len(batch)
     smoothed = counts + 1.0
     ratio = np.log(smoothed[1] / (toxic.sum() + 2)) - np.log(smoothed[0] / ((1 - toxic).sum() + 2))
     wanted = (counts.sum(axis=0) >= min_docs) & (np.abs(ratio) >= min_ratio)
     column = np.cumsum(wanted) - 1
-    kept = [(docs[wanted[slots]], slots[wanted[slots]]) for docs, slots in seen]
-    docs = np.concatenate([d for d, _ in kept])
-    slots = np.concatenate([s for _, s in kept])
+    owners = np.split(np.arange(first, dtype=np.int32), np.cumsum([len(part) for part in held])[:-1])
+    docs = np.concatenate([np.repeat(own, part)[wanted[slots]] for own, part, slots in zip(owners, held, seen)])
+    slots = np.concatenate([slots[wanted[slots]] for slots in seen])
     columns, values = column[slots], ratio[slots]
     weights = _logistic(docs, columns, values, toxic, int(wanted.sum()), rounds)
     return ToxicityModel(np.flatnonzero(wanted), weights[:-1] * ratio[wanted], float(weights[-1]))
