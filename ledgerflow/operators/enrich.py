@@ -29,10 +29,11 @@ Plan choices, all of which leave the result unchanged:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import null_spreading_salt, row_salt
@@ -81,12 +82,22 @@ def interval(value: str) -> Column:
 def frequent_keys(fact: DataFrame, lookups: Sequence[Lookup], share: float = HOT_SHARE) -> DataFrame:
     """``lookup`` and ``key`` (as text) of the keys on more than ``share`` of the fact rows.
 
-    There are at most 1 / ``share`` for each lookup.
+    There are at most 1 / ``share`` for each lookup. Keys are counted in sketches of a
+    fixed size, so none are shuffled; a key close to the limit may be misjudged, which
+    changes how a join is spread, not its result.
     """
-    uses = F.array(*(F.struct(F.lit(s.name).alias("lookup"), F.col(s.fact_key).cast("string").alias("key")) for s in lookups))
-    counted = fact.select(F.explode(uses).alias("use")).select("use.*").groupBy("lookup", "key").count()
-    total = F.sum("count").over(Window.partitionBy("lookup"))
-    return counted.withColumn("total", total).where(F.col("key").isNotNull() & (F.col("count") > share * F.col("total"))).select("lookup", "key")
+    most = math.ceil(1 / share)
+    counted = fact.agg(
+        F.count("*").alias("total"),
+        *(F.expr(f"approx_top_k(cast(`{s.fact_key}` as string), {most}, {100 * most})").alias(s.name) for s in lookups),
+    )
+    keys = F.array(*(F.struct(F.lit(s.name).alias("lookup"), F.col(s.name).alias("keys")) for s in lookups))
+    return (
+        counted.select("total", F.inline(keys))
+        .select("total", "lookup", F.inline("keys"))
+        .where(F.col("item").isNotNull() & (F.col("count") > share * F.col("total")))
+        .select("lookup", F.col("item").alias("key"))
+    )
 
 
 def _is_hot(key: Column, lookup: str, hot_keys: HotKeys | None) -> Column:

@@ -140,9 +140,10 @@ def load_deposit_csv(
             *DEPOSIT_VALUE_COLUMNS, F.current_timestamp().alias("time")
         )
         rejected = classified.where(~F.col("accepted")).select("file_name", "line_no", "line")
-        append_table(accepted, table)
-        rejected.write.mode("append").parquet(quarantine_folder)
         counts = classified.groupBy("accepted").count().collect()
+        rejected.write.mode("append").parquet(quarantine_folder)
+        # Last, so that a load that failed and is made again adds its rows once.
+        append_table(accepted, table)
     finally:
         classified.unpersist()
     by_flag = {row["accepted"]: row["count"] for row in counts}
