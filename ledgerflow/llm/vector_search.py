@@ -4,6 +4,9 @@ The searched rows are dealt into blocks. A block keeps its postings by term:
 the rows that have the term, with their weights. Query rows add the weighted
 postings of their terms into a dense array of scores, one term at a time. The
 best of each block are selected, and the selections are merged.
+
+Every task takes some blocks of each side. Blocks are neither copied for the others
+that they meet nor collected in one place, so what is moved grows with the input.
 """
 
 from __future__ import annotations
@@ -21,6 +24,10 @@ from ledgerflow.sources.tables import read_folder_table
 BLOCK_ROWS = 4096
 QUERY_ROWS = 512
 QUERIES_AT_ONCE = 16
+# How many blocks of rows and of queries a task takes. Few rows are dealt more finely.
+BLOCKS_PER_TASK = 16
+ASKED_PER_TASK = 8
+LEAST_TASKS = 32
 TOP = 20
 
 
@@ -84,10 +91,15 @@ def search(rows: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     scores rank by id. An empty table on either side gives no rows.
     """
     searched, blocks = _blocks(rows, BLOCK_ROWS, "searched")
-    asked, _ = _blocks(queries, QUERY_ROWS, "asked")
-    # Every block of queries is sent to every block of rows.
-    sent = asked.withColumn("searched_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    met = sent.join(searched, "searched_block").select("asked", "searched")
+    asked, asked_blocks = _blocks(queries, QUERY_ROWS, "asked")
+    parts = max(min(blocks, LEAST_TASKS), -(-blocks // BLOCKS_PER_TASK))
+    # Spark would broadcast blocks by their size in files, a small part of that in memory.
+    met = (
+        searched.repartition(parts, "searched_block")
+        .hint("shuffle_replicate_nl")
+        .crossJoin(asked.repartition(-(-asked_blocks // ASKED_PER_TASK), "asked_block"))
+        .select("asked", "searched")
+    )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
