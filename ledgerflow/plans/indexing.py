@@ -20,27 +20,24 @@ resumes after a stop without losing or repeating rows. The variants:
   a content-derived id so replays upsert instead of duplicating.
 * :func:`start_table_mirror` - every row of a table as one document.
 
-Stream-stream joins cannot broadcast and AQE does not re-plan them, so there hot
-keys are salted: their deposits are spread over buckets and their lookup rows are
-replicated into each bucket. This splits the keys one pooled account makes hot
-(customer and holder) and the common keys of the small lookups (one status is on
-most deposits). Which keys are hot is found in the deposits that a query begins
-with and kept beside its checkpoint, as its state depends on it; all other keys
-have one copy in state. A query that begins without deposits salts every key.
-Lookups read as fixed tables are joined as Spark plans it in each micro-batch.
-Results are unchanged.
+Where lookups are streams, the rows that arrive are kept as tables beside the
+checkpoint (:mod:`ledgerflow.streaming.arrivals`). Each micro-batch joins only what is
+new: the deposits that are due, or the matches that new rows complete. Spark plans
+these joins by the tables' sizes, as it does with lookups read as fixed tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.ids import content_id
-from ledgerflow.operators.enrich import HotKeys, frequent_keys, star_join, streaming_left_star_join
+from ledgerflow.operators.enrich import HotKeys, interval, star_join, streaming_left_star_join
 from ledgerflow.plans.deposits import (
     DEPOSIT_SCHEMA,
     EXACT_TEXT_ACCOUNT,
@@ -55,13 +52,15 @@ from ledgerflow.plans.deposits import (
 from ledgerflow.session import work_folder
 from ledgerflow.sources.index import (
     SearchIndex,
+    append_batch,
     append_stream,
     first_page,
     read_documents,
+    stream_name,
     upsert_stream,
 )
 from ledgerflow.sources.tables import read_folder_table_stream
-from ledgerflow.streaming.batches import read_batch, write_batch_once
+from ledgerflow.streaming.arrivals import HEARTBEAT, Arrivals, tagged_rows
 from ledgerflow.streaming.runs import CATCH_UP, finish
 
 # Salt buckets per lookup for streaming joins. Customer and holder keys can be
@@ -77,7 +76,7 @@ HOT_KEY_BUCKETS: Mapping[str, int] = {
     "status": 32,
 }
 
-HOT_KEYS_SCHEMA = "lookup string, key string"
+DEPOSITS = "deposits"
 
 DEFAULT_MIN_AGE = "10 minutes"
 # How long a deposit waits for lookup rows that arrive after it.
@@ -96,34 +95,87 @@ STAMPED_RECORD_SCHEMA = RECORD_SCHEMA + ", time timestamp"
 ID_RECORD_SCHEMA = "doc_id string, " + RECORD_SCHEMA
 
 
-def hot_keys(tables: DepositTables, checkpoint: str) -> HotKeys | None:
-    """The hot keys that the query with this checkpoint began with, by lookup."""
-    if tables.so_far is None:
+def completed_records(arrived: Arrivals) -> DataFrame | None:
+    """The records of the inner joins that the newest micro-batch completes.
+
+    Each has a new row in at least one input and is found by the first of these: the
+    inputs before that one give their earlier rows, those after it all of theirs.
+    """
+    spans, specs = arrived.spans(), deposit_lookups(INTEGER_ACCOUNT)
+    names = [DEPOSITS, *(spec.name for spec in specs)]
+    if any(name not in spans for name in names):
         return None
-    spark, folder = tables.so_far.sparkSession, f"{checkpoint.rstrip('/')}-hot-keys"
-    names = [spec.name for spec in deposit_lookups()]
-    if not read_batch(spark, folder, 0, HOT_KEYS_SCHEMA).head(1):
-        found = frequent_keys(tables.so_far, deposit_lookups())
-        # A row without a key shows that the search was made, or that all keys count as hot.
-        mark = "any" if tables.so_far.head(1) else "every"
-        marked = found.unionByName(spark.createDataFrame([(mark, None)], HOT_KEYS_SCHEMA))
-        write_batch_once(marked.coalesce(1), folder, 0)
-    found = read_batch(spark, folder, 0, HOT_KEYS_SCHEMA).collect()
-    if any(row.lookup == "every" for row in found):
+    found = []
+    for place, new in enumerate(names):
+        if spans[new][1] < arrived.batch_id or any(spans[name][0] == arrived.batch_id for name in names[:place]):
+            continue
+        rows = {name: arrived.rows(name, f"batch < {arrived.batch_id}") for name in names[:place]}
+        rows |= {new: arrived.rows(new, f"batch = {arrived.batch_id}")}
+        rows |= {name: arrived.rows(name) for name in names[place + 1 :]}
+        # New lookup rows are few, so they are joined first.
+        lookups = [(replace(spec, small=True), rows[spec.name]) for spec in specs if spec.name == new]
+        lookups += [(spec, rows[spec.name]) for spec in specs if spec.name != new]
+        found.append(deposit_record(star_join(rows[DEPOSITS], lookups, how="inner")))
+    return reduce(DataFrame.unionAll, found) if found else None
+
+
+def due_records(arrived: Arrivals, min_age: str, delay: str) -> DataFrame | None:
+    """The left-join records of the deposits that are due with the newest micro-batch.
+
+    A deposit is due once every input's clock is ``delay`` or more past its own. It
+    then meets all lookup rows that have arrived.
+    """
+    specs = deposit_lookups(EXACT_TEXT_ACCOUNT)
+    before, now = arrived.newest([DEPOSITS, *(spec.name for spec in specs)])
+    if now is None:
         return None
-    return {name: [row.key for row in found if row.lookup == name] for name in names}
+    due = F.col("clock") <= _moment(now, delay)
+    if before is not None:
+        due = due & ((F.col("batch") == arrived.batch_id) | (F.col("clock") > _moment(before, delay)))
+    deposits = arrived.rows(DEPOSITS, due)
+    if not deposits.head(1):
+        return None
+    joined = star_join(deposits, [(spec, arrived.rows(spec.name)) for spec in specs], how="left", min_age=min_age)
+    return deposit_record(joined, extra=(F.current_timestamp().alias("time"),))
 
 
-def inner_enriched_stream(
-    tables: DepositTables,
-    salt_buckets: Mapping[str, int] | None = HOT_KEY_BUCKETS,
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Deposits inner-joined to all six lookups, as the 17-column record."""
-    joined = star_join(
-        tables.deposits, tables.bound(INTEGER_ACCOUNT), how="inner", salt_buckets=salt_buckets, hot_keys=hot
-    )
-    return deposit_record(joined)
+def _moment(micros: int, delay: str) -> Column:
+    return F.timestamp_micros(F.lit(micros)) - interval(delay)
+
+
+def _start_over_arrivals(
+    rows: DataFrame,
+    index: SearchIndex,
+    checkpoint: str,
+    records: Callable[[Arrivals], DataFrame | None],
+    trigger: Mapping[str, object] | None,
+    query_name: str | None,
+    late_after: str | None = None,
+) -> StreamingQuery:
+    """Keep the arriving ``rows`` and append the ``records`` that each micro-batch gives.
+
+    With ``late_after``, rows so far behind the input that lags most are dropped.
+    """
+    # Streams plan without the adaptive execution that the session they start from has.
+    spark, checkpoint = rows.sparkSession, checkpoint.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        arrived = Arrivals.of(spark, batch, f"{checkpoint}-arrived", batch_id)
+        if late_after is not None:
+            newest, _ = arrived.newest([DEPOSITS, *(spec.name for spec in deposit_lookups())])
+            if newest is not None:
+                batch = batch.where(F.col("clock") > _moment(newest, late_after))
+        arrived.add(batch)
+        found = records(arrived)
+        if found is not None:
+            append_batch(found, index, f"{stream_name(checkpoint)}-{batch_id}")
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if query_name:
+        writer = writer.queryName(query_name)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
 
 
 def min_age_enriched_stream(
@@ -176,8 +228,8 @@ def start_inner_index(
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Index every fully matched deposit as the 17-column record."""
-    records = inner_enriched_stream(tables, hot=hot_keys(tables, checkpoint))
-    return append_stream(records, index, checkpoint, query_name, trigger)
+    rows = tagged_rows({DEPOSITS: tables.deposits, **tables.lookups})
+    return _start_over_arrivals(rows, index, checkpoint, completed_records, trigger, query_name)
 
 
 def start_min_age_index(
@@ -195,9 +247,12 @@ def start_min_age_index(
     With ``heartbeats``, a stream of any rows, deposits are indexed while lookups
     are quiet: each heartbeat releases those that have waited for ``lateness``.
     """
-    hot = hot_keys(tables, checkpoint)
-    records = min_age_enriched_stream(tables, min_age=min_age, wait=lateness, hot=hot, heartbeats=heartbeats)
-    return append_stream(records, index, checkpoint, query_name, trigger)
+    inputs = {DEPOSITS: tables.deposits, **tables.lookups}
+    if heartbeats is not None:
+        inputs[HEARTBEAT] = heartbeats
+    return _start_over_arrivals(
+        tagged_rows(inputs), index, checkpoint, lambda arrived: due_records(arrived, min_age, lateness), trigger, query_name
+    )
 
 
 def start_late_dropping_index(
@@ -214,9 +269,10 @@ def start_late_dropping_index(
     A row is late if its ``time`` is ``watermark`` or more behind the newest
     one of the stream that lags most.
     """
-    hot = hot_keys(tables, checkpoint)
-    records = min_age_enriched_stream(tables, min_age=min_age, wait=None, watermark=watermark, hot=hot)
-    return append_stream(records, index, checkpoint, query_name, trigger)
+    rows = tagged_rows({DEPOSITS: tables.deposits, **tables.lookups}, clock=F.col("time"))
+    return _start_over_arrivals(
+        rows, index, checkpoint, lambda arrived: due_records(arrived, min_age, watermark), trigger, query_name, late_after=watermark
+    )
 
 
 def start_wall_clock_index(
@@ -238,8 +294,7 @@ def start_wall_clock_index(
         deposits=tables.deposits.withColumn("time", F.current_timestamp()),
         lookups={n: df.withColumn("time", F.current_timestamp()) for n, df in tables.lookups.items()},
     )
-    records = min_age_enriched_stream(stamped, min_age=min_age, wait=None, watermark=watermark)
-    return append_stream(records, index, checkpoint, query_name, trigger)
+    return start_late_dropping_index(stamped, index, checkpoint, min_age, watermark, trigger, query_name)
 
 
 def start_static_lookup_index(

@@ -25,12 +25,14 @@ def _complete_attempt(spark: SparkSession, target: str) -> str | None:
     return next((attempt for attempt in attempts if exists(spark, f"{attempt}/_SUCCESS")), None)
 
 
-def write_batch_once(batch: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> bool:
+def write_batch_once(
+    batch: DataFrame, folder: str, batch_id: int, fmt: str = "parquet", partition_by: str | None = None
+) -> bool:
     """Write ``batch`` as batch ``batch_id`` of ``folder`` unless already complete."""
     target = f"{folder.rstrip('/')}/{BATCH_PREFIX}{batch_id}"
     if _complete_attempt(batch.sparkSession, target):
         return False
-    batch.write.format(fmt).save(f"{target}/{uuid.uuid4().hex}")
+    batch.write.format(fmt).save(f"{target}/{uuid.uuid4().hex}", partitionBy=partition_by)
     return True
 
 
@@ -42,16 +44,24 @@ def read_batch(
     return spark.read.format(fmt).schema(schema).load(attempt) if attempt else spark.createDataFrame([], schema)
 
 
-def append_batch_once(batch: DataFrame, table: str, staging: str, batch_id: int, fmt: str = "parquet") -> None:
+def append_batch_once(
+    batch: DataFrame, table: str, staging: str, batch_id: int, fmt: str = "parquet", partition_by: str | None = None
+) -> None:
     """Append ``batch`` to a table of files that other jobs read and append to as well.
 
     The files are written to the folder ``staging`` first and then moved into the
     table. A batch that comes again after a failure only moves the files that are
     still there, so each row reaches the table once.
     """
-    write_batch_once(batch, staging, batch_id, fmt)
+    write_batch_once(batch, staging, batch_id, fmt, partition_by)
     spark = batch.sparkSession
-    move_files(spark, _complete_attempt(spark, f"{staging.rstrip('/')}/{BATCH_PREFIX}{batch_id}"), table)
+    written = _complete_attempt(spark, f"{staging.rstrip('/')}/{BATCH_PREFIX}{batch_id}")
+    if partition_by is None:
+        move_files(spark, written, table)
+        return
+    for part in children(spark, written):
+        if part.startswith(f"{partition_by}="):
+            move_files(spark, f"{written}/{part}", f"{table}/{part}")
 
 
 def read_batches(spark: SparkSession, folder: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
