@@ -199,3 +199,10 @@ def test_repeated_fact_rows_multiply(spark):
     t = tables(spark, deposits=[deposit(), deposit()], statuses=[("ACTV", "a", OLD)] * 3)
     joined = star_join(t.deposits, [(Lookup("status", "cod_dep_stat", "txt_acct_status"), t.lookups["status"])])
     assert joined.count() == 6
+
+
+def test_left_join_adds_small_lookups_last(spark):
+    t = tables(spark)
+    joined = star_join(t.deposits, t.bound(EXACT_TEXT_ACCOUNT), how="left")
+    added = [name for name in joined.columns if "__" in name]
+    assert added[:2] == ["customer__cod_cust_id", "holder__cod_acct_cust_rel"]
