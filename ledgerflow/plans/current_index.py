@@ -107,7 +107,8 @@ def start_current_index(
     streams = stream_deposit_tables(spark, folder, max_files_per_trigger=max_files_per_trigger)
 
     def write(batch: DataFrame, _: int) -> None:
-        tables = load_deposit_tables(batch.sparkSession, folder)
+        # The stream's own session plans without adaptive execution.
+        tables = load_deposit_tables(spark, folder)
         documents = current_documents(tables, concerned_deposits(tables.deposits, batch))
         upsert_batch(documents.withColumn("doc_id", _own_id()), index, "doc_id")
 
