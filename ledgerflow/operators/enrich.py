@@ -16,9 +16,8 @@ Plan choices, all of which leave the result unchanged:
 * Lookups are projected to their key, carried columns and time before joining,
   which also keeps streaming state small.
 * Spark decides by size which lookups it broadcasts, in a stream anew for every
-  micro-batch. Fixed lookups declared small are joined first, so that an inner
-  join filters rows before any shuffle. A left join filters none, so there they
-  come last and their texts are not shuffled.
+  micro-batch. Fixed lookups declared small are joined last, so that their texts,
+  and the rows that their repeats add, are not shuffled for the large ones.
 * Both sides of a shuffled join are left ungrouped, so Spark can split the
   partition of a hot key, or that of the NULL keys in a left join.
 * Where it can't (joins of streams, grouped lookups), lookups can be salted:
@@ -55,7 +54,7 @@ class Lookup:
     optionally turns the lookup's key column into the fact key's type (for
     example account text into a number). ``columns`` are carried into the
     output as ``<name>__<column>``. ``small`` marks tables that hardly grow;
-    an inner join begins with them, a left join ends with them.
+    they are joined last.
     """
 
     name: str
@@ -142,7 +141,7 @@ def star_join(
     if watermark is not None and not has_watermark(fact, time_column):
         result = result.withWatermark(time_column, watermark)
 
-    for spec, df in sorted(lookups, key=lambda lookup: (lookup[0].small and not lookup[1].isStreaming) == (how == "left")):
+    for spec, df in sorted(lookups, key=lambda lookup: lookup[0].small and not lookup[1].isStreaming):
         side = _prepare_lookup(spec, df, timed, time_column, watermark)
         key, salt = f"{spec.name}__key", f"{spec.name}__salt"
         condition = F.col(spec.fact_key) == F.col(key)

@@ -113,7 +113,7 @@ def completed_records(arrived: Arrivals) -> DataFrame | None:
         rows |= {new: arrived.rows(new, f"batch = {arrived.batch_id}")}
         rows |= {name: arrived.rows(name) for name in names[place + 1 :]}
         # New lookup rows are few, so they are joined first.
-        lookups = [(replace(spec, small=True), rows[spec.name]) for spec in specs if spec.name == new]
+        lookups = [(replace(spec, small=False), rows[spec.name]) for spec in specs if spec.name == new]
         lookups += [(spec, rows[spec.name]) for spec in specs if spec.name != new]
         found.append(deposit_record(star_join(rows[DEPOSITS], lookups, how="inner")))
     return reduce(DataFrame.unionAll, found) if found else None

@@ -206,3 +206,10 @@ def test_left_join_adds_small_lookups_last(spark):
     joined = star_join(t.deposits, t.bound(EXACT_TEXT_ACCOUNT), how="left")
     added = [name for name in joined.columns if "__" in name]
     assert added[:2] == ["customer__cod_cust_id", "holder__cod_acct_cust_rel"]
+
+
+def test_inner_join_adds_small_lookups_last(spark):
+    t = tables(spark)
+    joined = star_join(t.deposits, t.bound(INTEGER_ACCOUNT), how="inner")
+    added = [name for name in joined.columns if "__" in name]
+    assert added[:2] == ["customer__cod_cust_id", "holder__cod_acct_cust_rel"]
