@@ -33,6 +33,30 @@ def test_ranges_equal_a_set_of_offsets(spark):
         taken = spark.createDataFrame(ranges, offsets.TAKEN_SCHEMA)
 
 
+def test_ranges_across_blocks_equal_a_set_of_offsets(spark, monkeypatch):
+    monkeypatch.setattr(offsets, "BLOCK_BITS", 2)
+    taken = spark.createDataFrame([(0, -3, 9), (0, 11, 11), (1, 4, 7)], offsets.TAKEN_SCHEMA)
+    known = {(0, at) for at in [*range(-3, 10), 11]} | {(1, at) for at in range(4, 8)}
+    rows = [(partition, at) for partition in range(3) for at in range(-6, 16)]
+    batch = spark.createDataFrame(rows * 2, "partition int, offset long")
+    assert collections.Counter(map(tuple, offsets.not_taken(batch, taken).collect())) == collections.Counter(set(rows) - known)
+    ranges = offsets.merged_ranges(taken, batch).collect()
+    assert sorted(map(tuple, ranges)) == [(partition, -6, 15) for partition in range(3)]
+
+
+def test_records_of_one_partition_are_spread_over_tasks(spark):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        batch = spark.range(1_000_000).select(F.lit(0).alias("partition"), F.col("id").alias("offset"))
+        fresh = offsets.not_taken(batch, spark.createDataFrame([(0, 0, 9)], offsets.TAKEN_SCHEMA))
+        rows = [row["count"] for row in fresh.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set(coalesce, before)
+    assert sum(rows) == 999_990 and len(rows) > 1
+
+
 def _records(spark, values, first=0):
     rows = [(None, value.encode() if isinstance(value, str) else value, "t", 0, first + i, None, 0) for i, value in enumerate(values)]
     return spark.createDataFrame(rows, RECORD_SCHEMA)
