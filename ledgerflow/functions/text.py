@@ -23,6 +23,8 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": '""',
+    # Texts can hold line breaks, so one task reads a whole file; none gets large.
+    "maxRecordsPerFile": "1000000",
 }
 
 # Reading such files back. An unquoted empty field is the NULL marker and a

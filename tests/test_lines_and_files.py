@@ -93,6 +93,14 @@ def test_exported_line_breaks_read_back(spark):
     assert {r.t for r in got} == {t for (t,) in rows}
 
 
+def test_large_exports_are_read_by_several_tasks(spark):
+    """A file with quoted line breaks can't be split, so a task's rows go to more than one."""
+    folder = tempfile.mkdtemp(prefix="ledgerflow-export-")
+    files.export_csv(spark.range(1_000_001).coalesce(1), f"{folder}/out")
+    assert len([name for name in os.listdir(f"{folder}/out") if name.startswith("part-")]) == 2
+    assert files.read_exported_csv(spark, f"{folder}/out", "id long").distinct().count() == 1_000_001
+
+
 def test_export_fails_if_folder_exists(spark):
     folder = tempfile.mkdtemp(prefix="ledgerflow-export-")
     with pytest.raises(Exception):
