@@ -323,6 +323,19 @@ def test_batch_append_after_a_stream_is_read_back(spark):
     assert sorted(row.id for row in read_documents(spark, index, "id long").collect()) == list(range(15))
 
 
+def test_documents_of_one_file_are_read_by_several_tasks(spark):
+    index = SearchIndex.offline(f"{tempfile.mkdtemp(prefix='ledgerflow-index-')}/index")
+    append_batch(spark.range(100_000).coalesce(1), index)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "50k")
+    try:
+        documents = read_documents(spark, index, "id long")
+        assert documents.rdd.getNumPartitions() > 1 and documents.distinct().count() == 100_000
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_heartbeats_release_deposits_while_lookups_are_quiet(spark, small):
     """Every deposit is indexed before the next ones arrive; those of the second append are older."""
     work = _scratch()
