@@ -98,7 +98,11 @@ def start_deposit_load(
     work = checkpoint.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = parse_deposit_messages(new_records(batch, f"{work}-taken", batch_id)).persist()
+        # Only malformed messages are kept as they came, so that the others' text is not shuffled.
+        parsed = parse_deposit_messages(batch).withColumns(
+            {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("key", "value")}
+        )
+        fresh = new_records(parsed, f"{work}-taken", batch_id).persist()
         try:
             append_batch_once(fresh.where("reason is null").select("deposit.*"), table, f"{work}-rows", batch_id)
             malformed = fresh.where("reason is not null").select(
