@@ -95,6 +95,15 @@ STAMPED_RECORD_SCHEMA = RECORD_SCHEMA + ", time timestamp"
 ID_RECORD_SCHEMA = "doc_id string, " + RECORD_SCHEMA
 
 
+def _joined_inputs(tables: DepositTables, timed: bool = True) -> dict[str, DataFrame]:
+    """The inputs by name, without columns that the record's joins don't read."""
+    inputs = {DEPOSITS: tables.deposits if timed else tables.deposits.drop("time")}
+    for spec in deposit_lookups():
+        columns = dict.fromkeys([spec.lookup_key, *spec.columns, *(["time"] if timed else [])])
+        inputs[spec.name] = tables.lookups[spec.name].select(*columns)
+    return inputs
+
+
 def completed_records(arrived: Arrivals) -> DataFrame | None:
     """The records of the inner joins that the newest micro-batch completes.
 
@@ -228,7 +237,7 @@ def start_inner_index(
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Index every fully matched deposit as the 17-column record."""
-    rows = tagged_rows({DEPOSITS: tables.deposits, **tables.lookups})
+    rows = tagged_rows(_joined_inputs(tables, timed=False))
     return _start_over_arrivals(rows, index, checkpoint, completed_records, trigger, query_name)
 
 
@@ -247,7 +256,7 @@ def start_min_age_index(
     With ``heartbeats``, a stream of any rows, deposits are indexed while lookups
     are quiet: each heartbeat releases those that have waited for ``lateness``.
     """
-    inputs = {DEPOSITS: tables.deposits, **tables.lookups}
+    inputs = _joined_inputs(tables)
     if heartbeats is not None:
         inputs[HEARTBEAT] = heartbeats
     return _start_over_arrivals(
@@ -269,7 +278,7 @@ def start_late_dropping_index(
     A row is late if its ``time`` is ``watermark`` or more behind the newest
     one of the stream that lags most.
     """
-    rows = tagged_rows({DEPOSITS: tables.deposits, **tables.lookups}, clock=F.col("time"))
+    rows = tagged_rows(_joined_inputs(tables), clock=F.col("time"))
     return _start_over_arrivals(
         rows, index, checkpoint, lambda arrived: due_records(arrived, min_age, watermark), trigger, query_name, late_after=watermark
     )

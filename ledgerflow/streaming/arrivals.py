@@ -49,8 +49,12 @@ class Arrivals:
 
     def add(self, batch: DataFrame) -> None:
         """Keep the micro-batch's rows; once, however often it comes."""
+        settings = batch.sparkSession.conf
         # Each task holds rows of few inputs, which can be written without sorting them first.
-        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", "16")
+        settings.set("spark.sql.maxConcurrentOutputFileWriters", "16")
+        settings.set("spark.sql.parquet.compression.codec", "zstd")
+        # Parquet's older type for times takes more space and can't be filtered by range.
+        settings.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         numbered = batch.withColumn("batch", F.lit(self.batch_id).cast("bigint"))
         append_batch_once(numbered, f"{self.folder}/rows", f"{self.folder}/staging", self.batch_id, partition_by="input")
 

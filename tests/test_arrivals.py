@@ -33,3 +33,11 @@ def test_index_files_are_compressed_and_named_batches_taken_once(spark):
     assert read_documents(spark, index, "id long, nam_branch string").count() == 20_000
     size = sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(index.resource) for name in names)
     assert size < 20_000 * 10
+
+
+@pytest.mark.parametrize(("start", "time"), [(indexing.start_inner_index, []), (indexing.start_late_dropping_index, ["time"])])
+def test_live_indexes_keep_only_columns_that_their_joins_read(spark, small, start, time):
+    work = tempfile.mkdtemp(prefix="ledgerflow-arrivals-")
+    finish(start(stream_deposit_tables(spark, small), SearchIndex.offline(f"{work}/index"), f"{work}/checkpoint"))
+    kept = spark.read.parquet(f"{work}/checkpoint-arrived/rows/input=customer")
+    assert kept.select("customer_row.*").columns == ["cod_cust_id", *time]
