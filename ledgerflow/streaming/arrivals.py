@@ -92,6 +92,8 @@ class Arrivals:
         return slowest("before"), slowest("now")
 
     def _by_input(self, *figures: Column) -> list:
-        names = [name.removeprefix("input=") for name in children(self.spark, f"{self.folder}/rows")]
-        parts = [self.table(name).select(F.lit(name).alias("input"), "clock", "batch") for name in names]
-        return reduce(DataFrame.unionAll, parts).groupBy("input").agg(*figures).collect() if parts else []
+        """Figures of each input, found in one scan of the small columns that all inputs have."""
+        if not children(self.spark, f"{self.folder}/rows"):
+            return []
+        columns = StructType([field for field in self.schema if field.name in ("input", "clock", "batch")])
+        return self.spark.read.schema(columns).parquet(f"{self.folder}/rows").groupBy("input").agg(*figures).collect()

@@ -12,6 +12,7 @@ from ledgerflow.plans import indexing
 from ledgerflow.plans.deposits import FACT_TABLE, stream_deposit_tables
 from ledgerflow.sources.index import SearchIndex, append_batch, read_documents
 from ledgerflow.sources.tables import read_folder_table
+from ledgerflow.streaming.arrivals import Arrivals, tagged_rows
 from ledgerflow.streaming.runs import finish
 
 
@@ -41,3 +42,23 @@ def test_live_indexes_keep_only_columns_that_their_joins_read(spark, small, star
     finish(start(stream_deposit_tables(spark, small), SearchIndex.offline(f"{work}/index"), f"{work}/checkpoint"))
     kept = spark.read.parquet(f"{work}/checkpoint-arrived/rows/input=customer")
     assert kept.select("customer_row.*").columns == ["cod_cust_id", *time]
+
+
+def test_clocks_of_all_inputs_are_read_in_one_scan(spark):
+    names, work = ["a", "b", "c", "d", "e", "f", "g", "h"], tempfile.mkdtemp(prefix="ledgerflow-arrivals-")
+    for batch_id in range(2):
+        inputs = {name: spark.range(place + 1) for place, name in enumerate(names)}
+        rows = tagged_rows(inputs, clock=F.timestamp_millis(F.col("id") + 10 * batch_id)).coalesce(1)
+        arrived = Arrivals.of(spark, rows, work, batch_id)
+        arrived.add(rows)
+    spark.sparkContext.setJobGroup("clocks", "clocks of all inputs")
+    try:
+        assert arrived.newest(names) == (0, 10_000)
+        tracker = spark.sparkContext.statusTracker()
+        stages = {s for job in tracker.getJobIdsForGroup("clocks") for s in tracker.getJobInfo(job).stageIds}
+        found = [info for stage in stages if (info := tracker.getStageInfo(stage))]
+        # Small files share tasks, but only within a scan.
+        assert max(info.numTasks for info in found) < 2 * len(names)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert arrived.spans() == dict.fromkeys(names, (0, 1))
