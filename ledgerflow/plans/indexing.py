@@ -84,6 +84,16 @@ DEFAULT_LATENESS = "1 day"
 # The one-minute input watermark the wall-clock and late-dropping variants use.
 SHORT_WATERMARK = "1 minute"
 
+# How a stream's own session joins the rows that arrived. Without them it would plan no
+# join by the sizes found, leave a pooled account's deposits in one long task, and sort
+# all deposits to join lookups that fit in memory part by part.
+JOIN_SETTINGS: Mapping[str, str] = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+}
+
 RECORD_SCHEMA = (
     "cod_acct_no bigint, bal_principal decimal(18,2), ROI int, cod_dep_no bigint, "
     "dat_dep_date string, dat_maturity string, bal_principal_ytd decimal(18,2), "
@@ -165,11 +175,12 @@ def _start_over_arrivals(
 
     With ``late_after``, rows so far behind the input that lags most are dropped.
     """
-    # Streams plan without the adaptive execution that the session they start from has.
-    spark, checkpoint = rows.sparkSession, checkpoint.rstrip("/")
+    checkpoint = checkpoint.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        arrived = Arrivals.of(spark, batch, f"{checkpoint}-arrived", batch_id)
+        for setting, value in JOIN_SETTINGS.items():
+            batch.sparkSession.conf.set(setting, value)
+        arrived = Arrivals.of(batch.sparkSession, batch, f"{checkpoint}-arrived", batch_id)
         if late_after is not None:
             newest, _ = arrived.newest([DEPOSITS, *(spec.name for spec in deposit_lookups())])
             if newest is not None:

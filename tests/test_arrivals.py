@@ -62,3 +62,24 @@ def test_clocks_of_all_inputs_are_read_in_one_scan(spark):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert arrived.spans() == dict.fromkeys(names, (0, 1))
+
+
+def test_joins_of_live_indexes_do_not_sort_deposits_for_lookups_that_fit_in_memory(spark, small, monkeypatch):
+    plans, append = [], indexing.append_batch
+
+    def append_and_note(found, *args):
+        append(found, *args)
+        found.collect()
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(indexing, "append_batch", append_and_note)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        work = tempfile.mkdtemp(prefix="ledgerflow-arrivals-")
+        finish(indexing.start_inner_index(stream_deposit_tables(spark, small), SearchIndex.offline(f"{work}/index"), f"{work}/checkpoint"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) == 1
+    final = plans[0].partition("== Initial Plan ==")[0]
+    assert "ShuffledHashJoin" in final and "SortMergeJoin" not in final
