@@ -58,7 +58,8 @@ def row_positions(df: DataFrame, column: str = "position") -> DataFrame:
     )
     earlier = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
-    positioned = tagged.join(parts.drop("__n"), "__pid").withColumn(
+    # One row per partition, so the rows themselves stay where they are.
+    positioned = tagged.join(F.broadcast(parts.drop("__n")), "__pid").withColumn(
         column, F.col("__before") + F.col("__rid") - F.col("__first") + 1
     )
     return positioned.drop("__pid", "__rid", "__first", "__before")

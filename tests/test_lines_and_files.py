@@ -39,6 +39,16 @@ def test_row_positions_are_dense_and_ordered(spark):
     assert all(p == i + 1 for i, p in got)
 
 
+def test_rows_are_numbered_without_a_shuffle(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = row_positions(spark.range(0, 1000, numPartitions=7))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_csv_load_rules(spark):
     folder = tempfile.mkdtemp(prefix="ledgerflow-load-")
     csv_folder = os.path.join(folder, "csv")
